@@ -81,7 +81,7 @@ def sales_fact(order_line: DataFrame, order_header: DataFrame, product: DataFram
     lines = order_line.select("order_id", "product_id", "quantity", "unit_price", "line_total")
     heads = order_header.select("order_id", "customer_id", "order_date")
     fact = (lines.join(heads, "order_id")
-            .join(sized_broadcast(dim, broadcast_rows), "product_id", "left"))
+            .join(sized_broadcast(dim, broadcast_rows, bound_by=product), "product_id", "left"))
     cols = [F.col(c) for c in FACT_COLUMNS]
     if with_gap:
         cols.append(F.when(F.col("_prod_hit").isNull(), F.lit(GAP_UNKNOWN_PRODUCT))
@@ -110,7 +110,7 @@ def broadcast_enrich(order_line: DataFrame, product: DataFrame, subcategory: Dat
            .join(category.select("category_id", "category_name"), "category_id")
            .select("product_id", "product_name", "subcategory_name", "category_name"))
     return (order_line.select("line_id", "order_id", "product_id", "quantity", "line_total")
-            .join(sized_broadcast(dim, broadcast_rows), "product_id")
+            .join(sized_broadcast(dim, broadcast_rows, bound_by=product), "product_id")
             .select("line_id", "order_id", "product_id", "product_name", "subcategory_name",
                     "category_name", "quantity", "line_total"))
 

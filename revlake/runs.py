@@ -7,9 +7,15 @@ library's operators to those tables with their default parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.operators import marts, model, windows
+from revlake.operators import marts, model, quality, sets, windows
+from revlake.plans import incremental as inc
+from revlake.schema import SOURCE_TABLES
+from revlake.session import new_run_dir
+from revlake.sources import exports
 from revlake.sources.tables import Tables
 
 
@@ -121,3 +127,76 @@ def category_month_over_month(spark: SparkSession, base: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
     return windows.product_performance(_fact(Tables(spark, base)))
+
+
+def high_value_orders(spark: SparkSession, base: str) -> DataFrame:
+    return sets.high_value_orders(Tables(spark, base).order_header, 10000)
+
+
+def orders_since(spark: SparkSession, base: str) -> DataFrame:
+    return sets.orders_since(Tables(spark, base).order_header, dt.date(2025, 1, 1))
+
+
+def distinct_rows(spark: SparkSession, base: str) -> DataFrame:
+    return sets.distinct_rows(Tables(spark, base).order_line)
+
+
+def union_all(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sets.union_all(t.order_header, t.order_header_changes)
+
+
+def latest_per_key(spark: SparkSession, base: str) -> DataFrame:
+    return sets.latest_per_key(Tables(spark, base).order_header_changes)
+
+
+def incremental_load(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the change feed into the stored headers; returns the new snapshot read back."""
+    t = Tables(spark, base)
+    result = inc.incremental_load(spark, t.order_header, t.order_header_changes,
+                                  new_run_dir(spark, "order_header_snapshots"))
+    return result.snapshot
+
+
+def refreshed_sales_by_year(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    root = new_run_dir(spark, "refresh")
+    result = inc.incremental_load(spark, t.order_header, t.order_header_changes, f"{root}/order_header")
+    return inc.refresh_sales_by_year(spark, result.snapshot, f"{root}/analytics/sales_by_year")
+
+
+def validate_tables(spark: SparkSession, base: str) -> DataFrame:
+    return quality.validate_tables(Tables(spark, base).many(SOURCE_TABLES))
+
+
+def referential_integrity(spark: SparkSession, base: str) -> DataFrame:
+    names = {name for rel in quality.RELATIONSHIPS for name in (rel[1], rel[3])}
+    return quality.referential_integrity(Tables(spark, base).many(sorted(names)))
+
+
+def delimited_scan(spark: SparkSession, base: str) -> DataFrame:
+    return exports.delimited_scan(Tables(spark, base).export_lines)
+
+
+def tolerant_parse(spark: SparkSession, base: str) -> DataFrame:
+    kept = exports.delimited_scan(Tables(spark, base).export_lines)
+    return exports.parse_order_exports(kept).drop("reason")
+
+
+def text_year_revenue(spark: SparkSession, base: str) -> DataFrame:
+    kept = exports.delimited_scan(Tables(spark, base).export_lines)
+    return exports.text_year_revenue(exports.parse_order_exports(kept), "2024")
+
+
+def text_orders_by_year(spark: SparkSession, base: str) -> DataFrame:
+    kept = exports.delimited_scan(Tables(spark, base).export_lines)
+    return exports.text_orders_by_year(exports.parse_order_exports(kept))
+
+
+def text_quantity_by_product(spark: SparkSession, base: str) -> DataFrame:
+    kept = exports.delimited_scan(Tables(spark, base).export_lines)
+    return exports.text_quantity_by_product(kept)
+
+
+def csv_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return exports.csv_ingest(spark, Tables(spark, base).export_lines, new_run_dir(spark, "csv_ingest"))

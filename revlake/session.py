@@ -43,14 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably holds <= ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; in that case the join is left to Spark
-    (sort-merge, with adaptive skew handling).
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large; in that case the join is left to
+    Spark (sort-merge, with adaptive skew handling). ``bound_by`` is a
+    cheaper frame whose row count bounds ``df``'s (the raw table under a
+    de-duplicated or left-joined one), counted instead of ``df``.
     """
-    n = df.limit(max_rows + 1).count()
+    probe = df if bound_by is None else bound_by
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from revlake import runs
-from revlake.operators import marts, model, windows
+from revlake.operators import marts, model, quality, sets, windows
 from conftest import assert_matches_sql
 
 CASES = [
@@ -31,6 +31,14 @@ CASES = [
     ("top_customers_per_year", runs.top_customers_per_year, windows.TOP_CUSTOMERS_PER_YEAR_SQL, False),
     ("month_over_month", runs.month_over_month, windows.MONTH_OVER_MONTH_SQL, True),
     ("product_performance", runs.product_performance, windows.PRODUCT_PERFORMANCE_SQL, False),
+    ("high_value_orders", runs.high_value_orders, sets.HIGH_VALUE_ORDERS_SQL, False),
+    ("orders_since", runs.orders_since, sets.ORDERS_SINCE_SQL, False),
+    ("distinct_rows", runs.distinct_rows, sets.DISTINCT_ROWS_SQL, False),
+    ("union_all", runs.union_all, sets.UNION_ALL_SQL, False),
+    ("latest_per_key", runs.latest_per_key, sets.LATEST_PER_KEY_SQL, False),
+    ("incremental_load", runs.incremental_load, sets.INCREMENTAL_LOAD_SQL, False),
+    ("refreshed_sales_by_year", runs.refreshed_sales_by_year, sets.REFRESHED_SALES_BY_YEAR_SQL, True),
+    ("referential_integrity", runs.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL, False),
 ]
 
 
