@@ -130,6 +130,24 @@ def executive_summary(order_header: DataFrame) -> DataFrame:
         F.col("unique_customers").cast("bigint"), F.col("avg_order_value").cast("double"))
 
 
+def executive_summary_from_yearly(yearly: DataFrame) -> DataFrame:
+    """Headline figures when only the stored yearly mart is at hand (one row).
+
+    Revenue, orders and the true mean order value (revenue / orders) follow
+    exactly from the mart; distinct customers over all years do not, so
+    ``unique_customers`` falls back to the busiest year's count.
+    """
+    rolled = yearly.agg(F.sum("total_revenue").alias("_rev"), F.sum("order_count").alias("_n"),
+                        F.max("unique_customers").alias("_peak"), F.avg("avg_order_value").alias("_mean"))
+    return rolled.select(
+        F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.col("_peak"), F.lit(0)).cast("bigint").alias("peak_year_customers"),
+        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("mean_yearly_order_value"),
+        F.coalesce(F.col("_peak"), F.lit(0)).cast("bigint").alias("unique_customers"),
+        F.coalesce(F.try_divide(F.col("_rev").cast("double"), F.col("_n")), F.lit(0.0)).alias("avg_order_value"))
+
+
 def top_products(fact: DataFrame, k: int = 50) -> DataFrame:
     """Top ``k`` (product name, category) groups by line revenue; ties by name, then category.
 

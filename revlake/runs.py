@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.operators import marts, model, quality, sets, windows
+from revlake.plans import etl, reports
 from revlake.plans import incremental as inc
 from revlake.schema import SOURCE_TABLES
 from revlake.session import new_run_dir
-from revlake.sources import exports
+from revlake.sources import catalog, exports, sinks
+from revlake.sources import lake as lake_mod
 from revlake.sources.tables import Tables
 
 
@@ -200,3 +202,98 @@ def text_quantity_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, base: str) -> DataFrame:
     return exports.csv_ingest(spark, Tables(spark, base).export_lines, new_run_dir(spark, "csv_ingest"))
+
+
+# Run time stamped on reports and exported file names by the ready-to-run queries.
+REPORT_RUN_TIME = dt.datetime(2026, 1, 1, 12, 0, 0)
+
+
+def csv_export(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.csv_export(Tables(spark, base).product, new_run_dir(spark, "csv_export"))
+
+
+def json_export(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.json_export(Tables(spark, base).order_header_changes, new_run_dir(spark, "json_export"))
+
+
+def bulk_delimited_export(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.bulk_delimited_export(Tables(spark, base).order_header, new_run_dir(spark, "bulk_export"))
+
+
+def verified_write(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.verified_write(spark, Tables(spark, base).order_line, new_run_dir(spark, "verified_write"))
+
+
+def raw_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.raw_snapshot(spark, Tables(spark, base).many(SOURCE_TABLES), new_run_dir(spark, "raw"))
+
+
+def _marts(t: Tables) -> dict[str, DataFrame]:
+    built, _ = etl.build_marts(t.many(SOURCE_TABLES))
+    return built
+
+
+def publish_zones(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    tables = {**t.many(SOURCE_TABLES), **_marts(t)}
+    return sinks.publish_zones(spark, tables, new_run_dir(spark, "lake"))
+
+
+def extract_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Extract the six source tables by schema-qualified name and count their rows."""
+    names = ["sales.order_header", "sales.order_line", "sales.customer_dim", "production.product",
+             "production.subcategory", "production.category"]
+    t = Tables(spark, base)
+    _, counts = catalog.extract_tables(spark, names, lambda qualified, name: t.get(name))
+    return counts
+
+
+def bucketed_orders_table(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.bucketed_table(Tables(spark, base).order_header, "order_header_bucketed")
+
+
+def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    views = t.many(["order_header", "order_line", "product", "subcategory", "category"])
+    return catalog.sql_over_views(spark, views, catalog.CATEGORY_YEAR_SQL_TEXT,
+                                  {"since": dt.date(2021, 1, 1)})
+
+
+def html_table(spark: SparkSession, base: str) -> DataFrame:
+    yearly = marts.sales_by_year(Tables(spark, base).order_header)
+    return reports.html_table(yearly, 20, reports.MART_ORDER["sales_by_year"])
+
+
+def html_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    page = reports.html_report(spark, _marts(t), marts.executive_summary(t.order_header), REPORT_RUN_TIME)
+    out = new_run_dir(spark, "report")
+    reports.write_page(spark, page, f"{out}/{reports.report_file_name(REPORT_RUN_TIME)}")
+    return page
+
+
+def report_bundle(spark: SparkSession, base: str) -> DataFrame:
+    return reports.report_bundle(spark, _marts(Tables(spark, base)), new_run_dir(spark, "bundle"),
+                                 REPORT_RUN_TIME)
+
+
+def report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store the marts built from the tables, then publish them from storage."""
+    t = Tables(spark, base)
+    lake_base = new_run_dir(spark, "lake")
+    for name, df in _marts(t).items():
+        lake_mod.counted_write(df, lake_mod.zone_path(lake_base, "analytics", name))
+    return reports.report_job(spark, lake_base, new_run_dir(spark, "reports"), REPORT_RUN_TIME)
+
+
+def etl_job(spark: SparkSession, base: str) -> DataFrame:
+    return etl.etl_job(spark, Tables(spark, base).many(SOURCE_TABLES), new_run_dir(spark, "lake"))
+
+
+def full_run(spark: SparkSession, base: str) -> DataFrame:
+    return etl.full_run(spark, Tables(spark, base).many(SOURCE_TABLES), new_run_dir(spark, "lake"),
+                        new_run_dir(spark, "reports"), REPORT_RUN_TIME)
+
+
+def sales_fact_lake(spark: SparkSession, base: str) -> DataFrame:
+    return etl.sales_fact_lake(spark, _fact(Tables(spark, base)), new_run_dir(spark, "sales_fact"))
