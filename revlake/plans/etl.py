@@ -92,3 +92,11 @@ def sales_fact_lake(spark: SparkSession, fact: DataFrame, path: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("line_total").alias("revenue"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows", "revenue")
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month")))
+
+
+SALES_FACT_LAKE_SQL = """
+SELECT CAST(year(h.order_date) AS INTEGER) AS year, CAST(month(h.order_date) AS INTEGER) AS month,
+       count(*) AS rows, sum(l.line_total) AS revenue
+FROM order_line l JOIN order_header h ON l.order_id = h.order_id
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""

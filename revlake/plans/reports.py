@@ -23,13 +23,18 @@ MART_NAMES = ("sales_by_year", "top_products", "sales_by_category_month")
 # Name each mart is exported under.
 EXPORT_NAMES = {"sales_by_year": "sales_by_year", "top_products": "top_products",
                 "sales_by_category_month": "sales_by_category"}
-# Each mart's own row order.
-MART_ORDER = {
-    "sales_by_year": [F.asc_nulls_first("year")],
-    "top_products": [F.desc("total_revenue"), F.asc("product_name"), F.asc("category_name")],
-    "sales_by_category_month": [F.asc_nulls_first("year"), F.asc_nulls_first("month"),
-                                F.desc("total_revenue"), F.asc("category_name")],
-}
+
+
+def mart_order(mart: str) -> list[Column]:
+    """Each mart's own row order."""
+    orders = {
+        "sales_by_year": lambda: [F.asc_nulls_first("year")],
+        "top_products": lambda: [F.desc("total_revenue"), F.asc("product_name"), F.asc("category_name")],
+        "sales_by_category_month": lambda: [F.asc_nulls_first("year"), F.asc_nulls_first("month"),
+                                            F.desc("total_revenue"), F.asc("category_name")],
+    }
+    return orders[mart]() if mart in orders else []
+
 # Rows shown per mart on the report page, with section headings.
 REPORT_TABLES = [
     ("sales_by_year", 10, "Sales by Year"),
@@ -93,7 +98,7 @@ def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataF
     ]
     section = 3
     for name, n, heading in REPORT_TABLES:
-        table = html_table(marts[name], n, MART_ORDER[name])
+        table = html_table(marts[name], n, mart_order(name))
         parts.append(_lines(spark, section, [f"<h2>{html_escape_text(heading)}</h2>", "<table>"]))
         parts.append(table.select(F.lit(section).alias("section"), (F.col("position") + 2).cast("int")
                                   .alias("position"), "html"))
@@ -118,7 +123,7 @@ def report_bundle(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str
     stamp = file_stamp(run_time)
     rows = []
     for mart, df in marts.items():
-        ordered = df.orderBy(*MART_ORDER[mart]) if mart in MART_ORDER else df
+        ordered = df.orderBy(*mart_order(mart)) if mart_order(mart) else df
         base = f"{EXPORT_NAMES.get(mart, mart)}_{stamp}"
         rows.append((f"{base}.csv", mart, "csv", write_csv(ordered, f"{out_dir.rstrip('/')}/{base}.csv")))
         rows.append((f"{base}.json", mart, "json", write_json(ordered, f"{out_dir.rstrip('/')}/{base}.json")))

@@ -11,14 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.operators import marts, model, quality, sets, windows
+from revlake.operators import marts, model, quality, segments, sets, windows
 from revlake.plans import etl, reports
 from revlake.plans import incremental as inc
-from revlake.schema import SOURCE_TABLES
+from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURCE_TABLES
 from revlake.session import new_run_dir
 from revlake.sources import catalog, exports, sinks
 from revlake.sources import lake as lake_mod
 from revlake.sources.tables import Tables
+from revlake.streaming import jobs as streams
 
 
 def _fact(t: Tables, with_gap: bool = False) -> DataFrame:
@@ -261,7 +262,7 @@ def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
 
 def html_table(spark: SparkSession, base: str) -> DataFrame:
     yearly = marts.sales_by_year(Tables(spark, base).order_header)
-    return reports.html_table(yearly, 20, reports.MART_ORDER["sales_by_year"])
+    return reports.html_table(yearly, 20, reports.mart_order("sales_by_year"))
 
 
 def html_report(spark: SparkSession, base: str) -> DataFrame:
@@ -297,3 +298,38 @@ def full_run(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_fact_lake(spark: SparkSession, base: str) -> DataFrame:
     return etl.sales_fact_lake(spark, _fact(Tables(spark, base)), new_run_dir(spark, "sales_fact"))
+
+
+def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
+    return segments.customer_rfm(Tables(spark, base).order_header)
+
+
+def customer_rfm_approx(spark: SparkSession, base: str) -> DataFrame:
+    return segments.customer_rfm_approx(Tables(spark, base).order_header)
+
+
+def customer_clusters(spark: SparkSession, base: str) -> DataFrame:
+    rfm = segments.rfm_measures(Tables(spark, base).order_header)
+    return segments.customer_clusters(rfm, k=4, seed=42)
+
+
+def streaming_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_monthly")
+    headers = streams.read_stream(spark, base, ORDER_HEADER, "order_header.parquet")
+    return streams.streaming_monthly_revenue(spark, headers, f"{run}/result", f"{run}/checkpoint")
+
+
+def streaming_sales_fact(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "stream_fact")
+    lines = streams.read_stream(spark, base, ORDER_LINE, "order_line.parquet")
+    return streams.streaming_sales_fact(spark, lines, t.order_header, t.product, t.subcategory, t.category,
+                                        f"{run}/sink", f"{run}/checkpoint")
+
+
+def change_feed_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "stream_upsert")
+    changes = streams.read_stream(spark, base, ORDER_HEADER_CHANGES, "order_header_changes.parquet")
+    return streams.change_feed_stream_upsert(spark, t.order_header, changes, f"{run}/state",
+                                             f"{run}/checkpoint")

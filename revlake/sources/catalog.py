@@ -65,3 +65,8 @@ WHERE h.order_date >= :since
 GROUP BY c.category_name, year(h.order_date)
 ORDER BY year, total_revenue DESC, c.category_name
 """
+
+EXTRACT_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{q}.{t}' AS source, count(*) AS row_count FROM {t}"
+    for q, t in [("sales", "order_header"), ("sales", "order_line"), ("sales", "customer_dim"),
+                 ("production", "product"), ("production", "subcategory"), ("production", "category")])

@@ -18,8 +18,10 @@ from revlake.sources import lake
 NTZ_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 JSON_NTZ_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-# Row position inside its partition, from monotonically_increasing_id's lower 33 bits.
-_ROW_IN_PARTITION = F.monotonically_increasing_id() % F.lit(1 << 33)
+
+def _row_in_partition() -> Column:
+    """Row position inside its partition: the lower 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id() % F.lit(1 << 33)
 
 
 def text_of(c: Column, dtype: T.DataType) -> Column:
@@ -55,7 +57,7 @@ def _write_lines(lines: DataFrame, path: str, header: str | None, single_file: b
         lines = lines.repartition(1)
     if header is not None:
         # The first row of every partition carries the header line, so each file stands alone.
-        lines = lines.select(F.when(_ROW_IN_PARTITION == 0, F.concat(F.lit(header + "\n"), F.col("value")))
+        lines = lines.select(F.when(_row_in_partition() == 0, F.concat(F.lit(header + "\n"), F.col("value")))
                              .otherwise(F.col("value")).alias("value"))
     lines.write.mode("overwrite").text(path)
     return int(obs.get["rows"])
@@ -144,3 +146,13 @@ def bucketed_table(df: DataFrame, table: str, buckets: int = 10, by: str = "cust
     (df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(sort_by)
      .saveAsTable(table))
     return df.sparkSession.table(table)
+
+
+# Read-back checks: an export read back equals its table.
+CSV_EXPORT_SQL = "SELECT * FROM product"
+JSON_EXPORT_SQL = "SELECT * FROM order_header_changes"
+BULK_DELIMITED_EXPORT_SQL = "SELECT * FROM order_header"
+BUCKETED_ORDERS_TABLE_SQL = "SELECT * FROM order_header"
+RAW_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["order_header", "order_line", "customer_dim", "product", "subcategory", "category"])
