@@ -203,14 +203,16 @@ def revenue_reconciliation(order_header: DataFrame, order_line: DataFrame,
                            tolerance: str = "0.01") -> DataFrame:
     """Header subtotals against line revenue per month, with the count of mismatched orders.
 
-    Exact copies count once on both sides; orphan lines are left out. Line
-    sums are aggregated per order before they meet the headers, so the join
-    is order-to-order (unique keys on both sides).
+    Exact copies count once on both sides; orphan lines are left out. Rows
+    with equal keys (``order_id``, ``line_id``) are copies, so de-duplicating
+    the narrow projection that includes the key equals de-duplicating whole
+    rows while shuffling only a few columns. Line sums are aggregated per
+    order before they meet the headers, so the join is order-to-order.
     """
-    orders = (order_header.where(F.col("order_date").isNotNull()).distinct()
-              .select("order_id", "order_date", "subtotal"))
-    line_sums = (order_line.distinct().groupBy("order_id")
-                 .agg(F.sum("line_total").alias("line_sum")))
+    orders = (order_header.where(F.col("order_date").isNotNull())
+              .select("order_id", "order_date", "subtotal").distinct())
+    line_sums = (order_line.select("line_id", "order_id", "line_total").distinct()
+                 .groupBy("order_id").agg(F.sum("line_total").alias("line_sum")))
     per_order = (orders.join(line_sums, "order_id", "left")
                  .withColumn("line_sum", F.coalesce("line_sum", F.lit(0).cast("decimal(38,6)"))))
     return (per_order

@@ -136,3 +136,23 @@ SELECT product_id, product_name, category_name, total_revenue,
        END AS revenue_share
 FROM p
 """
+
+CATEGORY_MONTH_OVER_MONTH_SQL = """
+WITH m AS (
+  SELECT c.category_name, CAST(year(h.order_date) AS INTEGER) AS year,
+         CAST(month(h.order_date) AS INTEGER) AS month, sum(l.line_total) AS total_revenue
+  FROM order_line l
+  JOIN order_header h ON l.order_id = h.order_id
+  JOIN product p ON l.product_id = p.product_id
+  JOIN subcategory s ON p.subcategory_id = s.subcategory_id
+  JOIN category c ON s.category_id = c.category_id
+  WHERE h.order_date IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT category_name, year, month, total_revenue,
+       lag(total_revenue) OVER w AS prev_revenue,
+       CASE WHEN lag(total_revenue) OVER w <> 0 THEN
+         (CAST(total_revenue AS DOUBLE) - CAST(lag(total_revenue) OVER w AS DOUBLE))
+         / CAST(lag(total_revenue) OVER w AS DOUBLE) * 100 END AS growth_pct
+FROM m WINDOW w AS (PARTITION BY category_name ORDER BY year, month)
+ORDER BY category_name, year, month
+"""

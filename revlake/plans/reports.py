@@ -102,7 +102,8 @@ def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataF
         parts.append(_lines(spark, section, [f"<h2>{html_escape_text(heading)}</h2>", "<table>"]))
         parts.append(table.select(F.lit(section).alias("section"), (F.col("position") + 2).cast("int")
                                   .alias("position"), "html"))
-        parts.append(_lines(spark, section, [""] * (n + 3) + ["</table>"]).where(F.col("position") == n + 3))
+        parts.append(spark.createDataFrame([(section, n + 3, "</table>")],
+                                           "section int, position int, html string"))
         section += 1
     parts.append(_lines(spark, section, ["</body></html>"]))
     out = parts[0]

@@ -30,6 +30,7 @@ CASES = [
     ("order_rank_in_year", runs.order_rank_in_year, windows.ORDER_RANK_IN_YEAR_SQL, False),
     ("top_customers_per_year", runs.top_customers_per_year, windows.TOP_CUSTOMERS_PER_YEAR_SQL, False),
     ("month_over_month", runs.month_over_month, windows.MONTH_OVER_MONTH_SQL, True),
+    ("category_month_over_month", runs.category_month_over_month, windows.CATEGORY_MONTH_OVER_MONTH_SQL, True),
     ("product_performance", runs.product_performance, windows.PRODUCT_PERFORMANCE_SQL, False),
     ("high_value_orders", runs.high_value_orders, sets.HIGH_VALUE_ORDERS_SQL, False),
     ("orders_since", runs.orders_since, sets.ORDERS_SINCE_SQL, False),
