@@ -10,7 +10,7 @@ line-grain fact, where they would repeat once per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.columns import mean_double, month_of, year_of
@@ -227,6 +227,68 @@ def revenue_reconciliation(order_header: DataFrame, order_line: DataFrame,
             .orderBy("year", "month"))
 
 
+STATUS_OPEN_MAX = 4
+STATUS_SHIPPED = 5
+STATUS_CANCELLED = 6
+
+
+def order_status_label(status) -> Column:
+    """Status code as a label: 1-4 open, 5 shipped, 6 cancelled, anything else unknown."""
+    c = F.col(status) if isinstance(status, str) else status
+    return (F.when(c.between(1, STATUS_OPEN_MAX), F.lit("open"))
+            .when(c == STATUS_SHIPPED, F.lit("shipped"))
+            .when(c == STATUS_CANCELLED, F.lit("cancelled"))
+            .otherwise(F.lit("unknown")))
+
+
+def sales_by_territory_year(order_header: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Header revenue, orders and distinct customers per customer territory and year.
+
+    Headers left-join the customer dimension, so orders of a NULL or unknown
+    customer stay, under a NULL territory, and the totals reconcile with the
+    yearly mart. The dimension is broadcast only when a bounded count proves
+    it small; otherwise the join shuffles and adaptive execution splits the
+    hot reseller's partition.
+    """
+    customers = customer_dim.select("customer_id", "territory_id")
+    joined = order_header.select("customer_id", "order_date", "total_due").join(
+        sized_broadcast(customers), "customer_id", "left")
+    return (joined.groupBy(year_of("order_date").alias("year"), "territory_id")
+            .agg(F.sum("total_due").alias("total_revenue"),
+                 F.count(F.lit(1)).alias("order_count"),
+                 F.count_distinct("customer_id").alias("unique_customers"))
+            .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("territory_id")))
+
+
+def channel_month(order_header: DataFrame) -> DataFrame:
+    """Header revenue and orders per month and sales channel (online or reseller), with revenue share.
+
+    The share window spans the two channel rows of one month.
+    """
+    channel = F.when(F.col("online_order"), F.lit("online")).otherwise(F.lit("reseller"))
+    per = (order_header.where(F.col("order_date").isNotNull())
+           .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"),
+                    channel.alias("channel"))
+           .agg(F.sum("total_due").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
+    month_total = F.sum("revenue").over(Window.partitionBy("year", "month"))
+    return (per.withColumn("revenue_share", F.when(month_total != 0,
+                                                   F.col("revenue").cast("double") / month_total.cast("double")))
+            .orderBy("year", "month", "channel"))
+
+
+def order_status_month(order_header: DataFrame) -> DataFrame:
+    """Orders and header revenue per month and status label (open, shipped, cancelled).
+
+    Shows how much booked revenue sits in open or cancelled orders, which the
+    yearly and monthly marts count as stored.
+    """
+    return (order_header
+            .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"),
+                     order_status_label("status").alias("status"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_due").alias("revenue"))
+            .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), "status"))
+
+
 # DuckDB statements of the marts, used as independent checks.
 SALES_BY_YEAR_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS year, sum(total_due) AS total_revenue,
@@ -357,3 +419,31 @@ SALES_BY_CATEGORY_MONTH_SQL = SALES_BY_CATEGORY_MONTH_SQL.format(fact=_FACT_SQL)
 SALES_BY_CATEGORY_YEAR_SQL = SALES_BY_CATEGORY_YEAR_SQL.format(fact=_FACT_SQL)
 CATEGORY_YEAR_ORDERS_SQL = CATEGORY_YEAR_ORDERS_SQL.format(fact=_FACT_SQL)
 TOP_PRODUCTS_SQL = TOP_PRODUCTS_SQL.format(fact=_FACT_SQL)
+
+SALES_BY_TERRITORY_YEAR_SQL = """
+SELECT CAST(year(h.order_date) AS INTEGER) AS year, c.territory_id, sum(h.total_due) AS total_revenue,
+       count(*) AS order_count, count(DISTINCT h.customer_id) AS unique_customers
+FROM order_header h LEFT JOIN customer_dim c ON h.customer_id = c.customer_id
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+CHANNEL_MONTH_SQL = """
+WITH per AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         CASE WHEN online_order THEN 'online' ELSE 'reseller' END AS channel,
+         sum(total_due) AS revenue, count(*) AS order_count
+  FROM order_header WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, month, channel, revenue, order_count,
+       CASE WHEN sum(revenue) OVER (PARTITION BY year, month) <> 0 THEN
+         CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year, month) AS DOUBLE) END
+         AS revenue_share
+FROM per ORDER BY 1, 2, 3
+"""
+
+ORDER_STATUS_MONTH_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CASE WHEN status BETWEEN 1 AND 4 THEN 'open' WHEN status = 5 THEN 'shipped'
+            WHEN status = 6 THEN 'cancelled' ELSE 'unknown' END AS status,
+       count(*) AS order_count, sum(total_due) AS revenue
+FROM order_header GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3
+"""

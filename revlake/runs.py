@@ -333,3 +333,16 @@ def change_feed_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     changes = streams.read_stream(spark, base, ORDER_HEADER_CHANGES, "order_header_changes.parquet")
     return streams.change_feed_stream_upsert(spark, t.order_header, changes, f"{run}/state",
                                              f"{run}/checkpoint")
+
+
+def sales_by_territory_year(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return marts.sales_by_territory_year(t.order_header, t.customer_dim)
+
+
+def channel_month(spark: SparkSession, base: str) -> DataFrame:
+    return marts.channel_month(Tables(spark, base).order_header)
+
+
+def order_status_month(spark: SparkSession, base: str) -> DataFrame:
+    return marts.order_status_month(Tables(spark, base).order_header)

@@ -40,6 +40,9 @@ CASES = [
     ("incremental_load", runs.incremental_load, sets.INCREMENTAL_LOAD_SQL, False),
     ("refreshed_sales_by_year", runs.refreshed_sales_by_year, sets.REFRESHED_SALES_BY_YEAR_SQL, True),
     ("referential_integrity", runs.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL, False),
+    ("sales_by_territory_year", runs.sales_by_territory_year, marts.SALES_BY_TERRITORY_YEAR_SQL, True),
+    ("channel_month", runs.channel_month, marts.CHANNEL_MONTH_SQL, True),
+    ("order_status_month", runs.order_status_month, marts.ORDER_STATUS_MONTH_SQL, True),
 ]
 
 
