@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake.schema import SCHEMAS
+
 
 def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
     return f"{base.rstrip('/')}/{name}{suffix}"
@@ -12,10 +14,14 @@ def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
 def read_table(spark: SparkSession, base: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Scan one Parquet dataset ``<base>/<name><suffix>``.
 
-    Column pruning and filters on the returned DataFrame reach the Parquet
-    scan, so callers select only what they use.
+    Known entities are read with their declared schema, which skips footer
+    inference on the driver; other tables are inferred. Column pruning and
+    filters on the returned DataFrame reach the Parquet scan, so callers
+    select only what they use.
     """
-    return spark.read.parquet(table_path(base, name, suffix))
+    path = table_path(base, name, suffix)
+    schema = SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 class Tables:
