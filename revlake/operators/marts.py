@@ -188,14 +188,17 @@ def uncategorised_sales(fact_with_gap: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), "reason"))
 
 
-def approx_unique_customers_by_year(order_header: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per year (relative sd ``rsd``).
+def approx_unique_customers_by_year(order_header: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct customers per year.
 
-    Sketches merge map-side, so no customer ids are shuffled; the set of
-    years is exact.
+    With ``lg_config_k = 14`` (16,384 buckets) the relative standard error is
+    about 0.8%, so a 5% error is a six-sigma event; small counts are kept
+    exactly in the sketch's list mode. Sketches merge map-side as compact
+    binary buffers, so no customer ids are shuffled. The set of years is exact.
     """
     return (order_header.groupBy(year_of("order_date").alias("year"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+                 .alias("approx_unique_customers"))
             .orderBy(F.asc_nulls_first("year")))
 
 

@@ -138,3 +138,14 @@ def test_product_performance_shares_sum_to_one(fact):
     assert all(abs(r.s - 1.0) < 1e-12 for r in sums)
     tools = {r.product_id: r.category_rank for r in perf.where("category_name = 'Tools'").collect()}
     assert tools == {100: 1, 101: 2}
+
+
+def test_approx_unique_customers_within_bounds(spark, data_root):
+    from revlake.sources.tables import Tables
+
+    h = Tables(spark, f"{data_root}/sf0.01").order_header
+    approx = {r.year: r.approx_unique_customers for r in marts.approx_unique_customers_by_year(h).collect()}
+    exact = {r.year: r.unique_customers for r in marts.sales_by_year(h).collect()}
+    assert approx.keys() == exact.keys()
+    for y, n in exact.items():
+        assert abs(approx[y] - n) <= max(1, 0.05 * n) if n < 20 else abs(approx[y] - n) <= 0.05 * n
