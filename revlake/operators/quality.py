@@ -117,3 +117,33 @@ REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
          AS broken_refs
 FROM {c} c"""
     for n, c, cc, p, pk in RELATIONSHIPS)
+
+
+def _findings_sql(tables: dict[str, list[str]]) -> str:
+    """DuckDB statement of the default findings for tables given as {name: columns}."""
+    parts = []
+    for t, cols in tables.items():
+        parts.append(f"SELECT '{t}' AS table_name, 'row_count' AS check_name, CAST(NULL AS VARCHAR) AS column_name, "
+                     f"count(*) AS observed, CASE WHEN count(*) = 0 THEN 'warn' ELSE 'ok' END AS status FROM {t}")
+        parts.append(f"SELECT '{t}', 'duplicates', NULL, d, CASE WHEN d > 0 THEN 'warn' ELSE 'ok' END FROM "
+                     f"(SELECT (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS d)")
+        for c in cols:
+            parts.append(f"SELECT '{t}', 'nulls', '{c}', n, 'warn' FROM "
+                         f"(SELECT count(*) FILTER (WHERE {c} IS NULL) AS n FROM {t}) WHERE n > 0")
+        if "total_due" in cols:
+            parts.append(f"SELECT '{t}', 'negative', 'total_due', n, CASE WHEN n > 0 THEN 'warn' ELSE 'ok' END "
+                         f"FROM (SELECT count(*) FILTER (WHERE total_due < 0) AS n FROM {t})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _source_columns() -> dict[str, list[str]]:
+    from revlake.schema import SCHEMAS, SOURCE_TABLES
+
+    return {t: SCHEMAS[t].fieldNames() for t in SOURCE_TABLES}
+
+
+VALIDATE_TABLES_SQL = _findings_sql(_source_columns())
+CHECK_ROW_COUNT_SQL = f"SELECT * FROM ({VALIDATE_TABLES_SQL}) WHERE check_name = 'row_count'"
+CHECK_NULLS_SQL = f"SELECT * FROM ({VALIDATE_TABLES_SQL}) WHERE check_name = 'nulls'"
+CHECK_DUPLICATES_SQL = f"SELECT * FROM ({VALIDATE_TABLES_SQL}) WHERE check_name = 'duplicates'"
+CHECK_RANGE_SQL = f"SELECT * FROM ({VALIDATE_TABLES_SQL}) WHERE check_name = 'negative'"

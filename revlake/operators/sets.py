@@ -30,6 +30,30 @@ def in_calendar_year(df: DataFrame, column: str, year: int) -> DataFrame:
     return df.where((c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1))))
 
 
+def prefix_filter(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Rows whose text column starts with ``prefix`` (NULL never matches)."""
+    return df.where(F.col(column).startswith(prefix))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename: ``{source_column: new_name}``, in mapping order."""
+    return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def with_date_parts(df: DataFrame, column: str = "order_date") -> DataFrame:
+    """Append calendar ``year`` and ``month`` of a date column."""
+    return df.withColumns({"year": F.year(column), "month": F.month(column)})
+
+
+def multi_key_sort(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Global sort on several keys with mixed directions: ``[("year", "asc"), ("revenue", "desc")]``.
+
+    NULLs sort first ascending and last descending.
+    """
+    order = [F.asc_nulls_first(c) if d.lower() == "asc" else F.desc_nulls_last(c) for c, d in keys]
+    return df.orderBy(*order)
+
+
 def union_all(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Every stored row and every incoming row, matched by column name; nothing de-duplicated."""
     return stored.unionByName(incoming.select(*stored.columns))

@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlake.operators import marts, model, quality, segments, sets, windows
+from revlake.operators import layout, marts, model, quality, segments, sets, windows
 from revlake.plans import etl, reports
 from revlake.plans import incremental as inc
 from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURCE_TABLES
@@ -346,3 +347,29 @@ def channel_month(spark: SparkSession, base: str) -> DataFrame:
 
 def order_status_month(spark: SparkSession, base: str) -> DataFrame:
     return marts.order_status_month(Tables(spark, base).order_header)
+
+
+def repartition_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Order headers hashed into 10 partitions by customer, reported as rows per partition."""
+    return layout.partition_sizes(layout.repartition_by_key(Tables(spark, base).order_header, 10, "customer_id"))
+
+
+def _check(spark: SparkSession, base: str, check: str) -> DataFrame:
+    findings = quality.validate_tables(Tables(spark, base).many(SOURCE_TABLES))
+    return findings.where(F.col("check_name") == check)
+
+
+def check_row_count(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "row_count")
+
+
+def check_nulls(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "nulls")
+
+
+def check_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "duplicates")
+
+
+def check_range(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "negative")

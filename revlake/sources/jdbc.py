@@ -64,3 +64,9 @@ def jdbc_incremental_scan(spark: SparkSession, url: str, table: str, cutoff: dt.
     df = spark.read.format("jdbc").options(**_options(url, user, password, driver, dbtable=table,
                                                       preferTimestampNTZ="true")).load()
     return df.where(F.col(column) > F.lit(cutoff))
+
+
+def jdbc_query(spark: SparkSession, url: str, query: str, user: str | None = None,
+               password: str | None = None, driver: str | None = None) -> DataFrame:
+    """Have the database answer a whole SQL statement (``query`` option); one task reads the result."""
+    return spark.read.format("jdbc").options(**_options(url, user, password, driver, query=query)).load()

@@ -149,3 +149,21 @@ def test_approx_unique_customers_within_bounds(spark, data_root):
     assert approx.keys() == exact.keys()
     for y, n in exact.items():
         assert abs(approx[y] - n) <= max(1, 0.05 * n) if n < 20 else abs(approx[y] - n) <= 0.05 * n
+
+
+def test_layout_helpers(spark, t):
+    from revlake.operators import layout, sets
+
+    h = t["order_header"]
+    sizes = layout.partition_sizes(layout.repartition_by_key(h, 10, "customer_id")).collect()
+    assert sum(r.rows for r in sizes) == h.count() and all(0 <= r.partition < 10 for r in sizes)
+    assert layout.coalesce_partitions(h.repartition(6), 2).rdd.getNumPartitions() == 2
+    with layout.cached(h.select("order_id")) as ids:
+        assert ids.count() == 5 and ids.distinct().count() == 5
+    ordered = sets.multi_key_sort(h, [("customer_id", "asc"), ("total_due", "desc")]).collect()
+    assert ordered[0].customer_id is None and [r.order_id for r in ordered[1:3]] == [1, 3]
+    parts = sets.with_date_parts(h).where("year = 2021 AND month = 3").count()
+    assert parts == 2
+    assert sets.prefix_filter(t["product"], "product_name", "Ham").count() == 2
+    renamed = sets.project_columns(h, {"order_id": "id", "total_due": "amount"})
+    assert renamed.columns == ["id", "amount"]

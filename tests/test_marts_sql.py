@@ -43,6 +43,9 @@ CASES = [
     ("sales_by_territory_year", runs.sales_by_territory_year, marts.SALES_BY_TERRITORY_YEAR_SQL, True),
     ("channel_month", runs.channel_month, marts.CHANNEL_MONTH_SQL, True),
     ("order_status_month", runs.order_status_month, marts.ORDER_STATUS_MONTH_SQL, True),
+    ("validate_tables", runs.validate_tables, quality.VALIDATE_TABLES_SQL, False),
+    ("check_nulls", runs.check_nulls, quality.CHECK_NULLS_SQL, False),
+    ("check_duplicates", runs.check_duplicates, quality.CHECK_DUPLICATES_SQL, False),
 ]
 
 
