@@ -22,32 +22,36 @@ def _categorised(fact: DataFrame, keep_uncategorised: bool = False) -> DataFrame
     return fact if keep_uncategorised else fact.where(F.col("category_name").isNotNull())
 
 
-def sales_by_year(order_header: DataFrame) -> DataFrame:
+def sales_by_year(order_header: DataFrame, ordered: bool = True) -> DataFrame:
     """Per calendar year of ``order_date``: revenue, mean order value, orders, distinct customers.
 
     Rows count as stored (repeats count each time); a NULL customer counts
     as an order but not as a customer; NULL dates form one NULL-year row.
+    ``ordered=False`` skips the final sort when the mart feeds another step.
     """
-    return (order_header
-            .groupBy(year_of("order_date").alias("year"))
-            .agg(F.sum("total_due").alias("total_revenue"),
-                 mean_double("total_due").alias("avg_order_value"),
-                 F.count(F.lit(1)).alias("order_count"),
-                 F.count_distinct("customer_id").alias("unique_customers"))
-            .orderBy(F.asc_nulls_first("year")))
+    out = (order_header
+           .groupBy(year_of("order_date").alias("year"))
+           .agg(F.sum("total_due").alias("total_revenue"),
+                mean_double("total_due").alias("avg_order_value"),
+                F.count(F.lit(1)).alias("order_count"),
+                F.count_distinct("customer_id").alias("unique_customers")))
+    return out.orderBy(F.asc_nulls_first("year")) if ordered else out
 
 
-def sales_by_category_month(fact: DataFrame, keep_uncategorised: bool = False) -> DataFrame:
+def sales_by_category_month(fact: DataFrame, keep_uncategorised: bool = False,
+                            ordered: bool = True) -> DataFrame:
     """Flagship mart: line revenue, line count, mean line total and quantity per year, month, category."""
-    return (_categorised(fact, keep_uncategorised)
-            .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"),
-                     "category_name")
-            .agg(F.sum("line_total").alias("total_revenue"),
-                 F.count(F.lit(1)).alias("order_line_count"),
-                 mean_double("line_total").alias("avg_line_total"),
-                 F.sum("quantity").cast("bigint").alias("total_quantity"))
-            .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"),
-                     F.desc("total_revenue"), F.asc("category_name")))
+    out = (_categorised(fact, keep_uncategorised)
+           .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"),
+                    "category_name")
+           .agg(F.sum("line_total").alias("total_revenue"),
+                F.count(F.lit(1)).alias("order_line_count"),
+                mean_double("line_total").alias("avg_line_total"),
+                F.sum("quantity").cast("bigint").alias("total_quantity")))
+    if not ordered:
+        return out
+    return out.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"),
+                       F.desc("total_revenue"), F.asc("category_name"))
 
 
 def sales_by_category_year(fact: DataFrame, keep_uncategorised: bool = False) -> DataFrame:
@@ -84,12 +88,12 @@ def category_year_all(order_line: DataFrame, order_header: DataFrame, hierarchy:
             .agg(F.sum("line_total").alias("total_revenue")))
 
 
-def monthly_revenue(order_header: DataFrame) -> DataFrame:
+def monthly_revenue(order_header: DataFrame, ordered: bool = True) -> DataFrame:
     """Header revenue per calendar month that has orders; NULL dates form one row."""
-    return (order_header
-            .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"))
-            .agg(F.sum("total_due").alias("monthly_revenue"))
-            .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month")))
+    out = (order_header
+           .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"))
+           .agg(F.sum("total_due").alias("monthly_revenue")))
+    return out.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month")) if ordered else out
 
 
 def revenue_totals(order_header: DataFrame, year: int | None = None) -> DataFrame:
@@ -111,7 +115,7 @@ def executive_summary(order_header: DataFrame) -> DataFrame:
     roll-ups the report historically showed; ``unique_customers`` and
     ``avg_order_value`` are the true all-time figures. NULL becomes 0.
     """
-    yearly = sales_by_year(order_header)
+    yearly = sales_by_year(order_header, ordered=False)
     rolled = yearly.agg(F.sum("total_revenue").cast("double").alias("total_revenue"),
                         F.sum("order_count").alias("total_orders"),
                         F.max("unique_customers").alias("peak_year_customers"),

@@ -53,7 +53,7 @@ def month_over_month(order_header: DataFrame) -> DataFrame:
     The input is already one row per month, so the single ordered window
     covers a calendar's worth of rows, not the data volume.
     """
-    monthly = monthly_revenue(order_header).where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    monthly = monthly_revenue(order_header, ordered=False).where(F.col("year").isNotNull() & F.col("month").isNotNull())
     w = Window.orderBy("year", "month")
     return (monthly.withColumn("prev_month_revenue", F.lag("monthly_revenue", 1).over(w))
             .withColumn("mom_growth", percent_change("monthly_revenue", "prev_month_revenue"))
@@ -62,7 +62,7 @@ def month_over_month(order_header: DataFrame) -> DataFrame:
 
 def category_month_over_month(fact: DataFrame) -> DataFrame:
     """Line-revenue growth per category against that category's previous month with sales."""
-    monthly = (sales_by_category_month(fact)
+    monthly = (sales_by_category_month(fact, ordered=False)
                .where(F.col("year").isNotNull() & F.col("month").isNotNull())
                .select("category_name", "year", "month", "total_revenue"))
     w = Window.partitionBy("category_name").orderBy("year", "month")
