@@ -17,14 +17,17 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses the session's ``spark.checkpoint.dir`` (the cluster-wide shared
-    folder). Only when none is configured, as in local tests, a fresh
-    folder is made and registered as the checkpoint directory.
+    folder). Only a local-mode session without one, as in tests, gets a
+    fresh local folder; on a cluster a machine-local folder would be lost
+    with its executor, so a missing setting is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder for checkpoints and job outputs")
     local = tempfile.mkdtemp(prefix="revlake-work-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
