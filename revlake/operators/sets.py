@@ -82,18 +82,40 @@ def latest_per_key(changes: DataFrame) -> DataFrame:
     return latest_by(changes, "order_id", ["modified_at", "change_id"])
 
 
-def upsert_latest(stored: DataFrame, incoming: DataFrame, key: str = "order_id") -> DataFrame:
+def upsert_latest(stored: DataFrame, incoming: DataFrame, key: str = "order_id",
+                  stored_unique: bool = False, version_col: str | None = None) -> DataFrame:
     """Merge incoming versions into stored rows, keeping one row per key.
 
     Greatest ``modified_at`` wins; on a tie an incoming row beats a stored
     one, and among incoming rows the greatest ``change_id`` wins. Stored
     copies are identical and collapse to one. Output has the stored columns.
+
+    Only the keys that arrive are merged: stored rows are split against the
+    incoming keys (broadcast when a bounded count proves them small) into
+    untouched rows, passed through without a shuffle, and touched rows,
+    merged with the changes. ``stored_unique`` skips de-duplicating the
+    untouched rows when the stored side is already one row per key (a
+    snapshot). ``version_col`` names a stored column holding the change id
+    a stored row came from, so earlier changes keep their rank.
     """
-    cols = stored.columns
-    s = stored.select(*cols, F.lit(0).alias("_incoming"), F.lit(None).cast("bigint").alias("_change_id"))
+    from revlake.session import sized_broadcast
+
+    cols = [c for c in stored.columns if c != version_col]
+    keys = sized_broadcast(incoming.select(key).distinct(), bound_by=incoming)
+    untouched = stored.join(keys, key, "left_anti")
+    if not stored_unique:
+        untouched = untouched.distinct()
+    touched = stored.join(keys, key, "left_semi")
+    stored_version = F.col(version_col) if version_col else F.lit(None).cast("bigint")
+    # A stored row that itself came from the change feed ranks as a change.
+    s = touched.select(*cols, stored_version.isNotNull().cast("int").alias("_incoming"),
+                       stored_version.alias("_change_id"))
     i = incoming.select(*cols, F.lit(1).alias("_incoming"), F.col("change_id").alias("_change_id"))
     merged = latest_by(s.unionByName(i), key, ["modified_at", "_incoming", "_change_id"])
-    return merged.select(*cols)
+    if version_col:
+        return untouched.select(*cols, version_col).unionByName(
+            merged.select(*cols, F.col("_change_id").alias(version_col)))
+    return untouched.select(*cols).unionByName(merged.select(*cols))
 
 
 HIGH_VALUE_ORDERS_SQL = "SELECT * FROM order_header WHERE total_due > 10000"

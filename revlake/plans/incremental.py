@@ -42,16 +42,18 @@ def incoming_changes(changes: DataFrame, cutoff: dt.datetime | None,
 
 
 def incremental_load(spark: SparkSession, stored: DataFrame, changes: DataFrame, snapshot_root: str,
-                     cutoff: dt.datetime | None = None,
-                     lookback: dt.timedelta = dt.timedelta(0)) -> LoadResult:
+                     cutoff: dt.datetime | None = None, lookback: dt.timedelta = dt.timedelta(0),
+                     stored_unique: bool = False) -> LoadResult:
     """Upsert changes newer than ``cutoff`` into ``stored`` and write the result as a new snapshot.
 
     The default cut-off is the greatest ``modified_at`` in ``stored``. The
     new snapshot holds one row per ``order_id`` with the stored columns.
+    Pass ``stored_unique=True`` when ``stored`` is an earlier snapshot (one
+    row per order), so untouched orders are copied without de-duplication.
     """
     if cutoff is None:
         cutoff = default_cutoff(stored)
-    merged = upsert_latest(stored, incoming_changes(changes, cutoff, lookback))
+    merged = upsert_latest(stored, incoming_changes(changes, cutoff, lookback), stored_unique=stored_unique)
     versions = lake.committed_versions(spark, snapshot_root)
     version = (versions[-1] + 1) if versions else 1
     path = lake.version_path(snapshot_root, version)

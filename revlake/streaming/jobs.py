@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from revlake.functions.columns import month_of, year_of
 from revlake.operators.model import FACT_COLUMNS, product_hierarchy
-from revlake.operators.sets import latest_by
+from revlake.operators.sets import upsert_latest
 from revlake.sources import lake
 from revlake.session import sized_broadcast
 
@@ -95,7 +95,8 @@ def change_feed_stream_upsert(spark: SparkSession, initial: DataFrame, changes:
     merges its changes into the latest version and writes version
     ``batch_id + 1``: per order the greatest ``modified_at`` wins, then the
     greatest change id, with stored initial rows (no change id) losing
-    ties. The winner does not depend on how changes are split into batches
+    ties. Only the orders a batch touches are merged; the rest of the state
+    is copied through without a shuffle. The winner does not depend on how changes are split into batches
     or ordered, replays change nothing, and a batch re-run after a crash
     finds its version already committed and skips it. Returns the latest
     state with the header columns.
@@ -111,9 +112,12 @@ def change_feed_stream_upsert(spark: SparkSession, initial: DataFrame, changes:
         if target in versions:
             return
         current = spark.read.parquet(lake.version_path(state_root, max(v for v in versions if v < target)))
-        incoming = batch.select(*columns, F.col("change_id").alias(STATE_EXTRA))
-        merged = latest_by(current.unionByName(incoming), "order_id", ["modified_at", STATE_EXTRA])
-        merged.write.mode("overwrite").parquet(lake.version_path(state_root, target))
+        batch.persist()
+        try:
+            merged = upsert_latest(current, batch, "order_id", stored_unique=True, version_col=STATE_EXTRA)
+            merged.write.mode("overwrite").parquet(lake.version_path(state_root, target))
+        finally:
+            batch.unpersist()
 
     _run(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
     return spark.read.parquet(lake.latest_version_path(spark, state_root)).select(*columns)

@@ -69,3 +69,19 @@ def test_latest_per_key_does_not_depend_on_partitioning(spark):
         same = [c for c in changes.collect() if c.order_id == r.order_id]
         best = max(same, key=lambda c: (c.modified_at, c.change_id))
         assert r.change_id == best.change_id
+
+
+def test_feed_rows_in_state_keep_their_rank(spark):
+    state = spark.createDataFrame([(1, D("9"), ts(3), 9), (2, D("1"), ts(3), None)],
+                                  STORED + ", _change_id bigint")
+    incoming = spark.createDataFrame([(5, 1, D("5"), ts(3)), (6, 2, D("6"), ts(3))], CHANGES)
+    merged = sets.upsert_latest(state, incoming, stored_unique=True, version_col="_change_id")
+    got = {r.order_id: (float(r.total_due), r._change_id) for r in merged.collect()}
+    assert got == {1: (9.0, 9), 2: (6.0, 6)}
+
+
+def test_untouched_stored_copies_collapse(spark):
+    stored = spark.createDataFrame([(1, D("1"), ts(1)), (1, D("1"), ts(1)), (2, D("2"), ts(1))], STORED)
+    incoming = spark.createDataFrame([(7, 2, D("3"), ts(2))], CHANGES)
+    assert sorted(_totals(sets.upsert_latest(stored, incoming)).items()) == [(1, 1.0), (2, 3.0)]
+    assert sets.upsert_latest(stored, incoming).count() == 2
