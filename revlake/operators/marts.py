@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.columns import mean_double, month_of, year_of
 from revlake.operators.model import SALES_FACT_SQL as _FACT_SQL
+from revlake.operators.model import product_hierarchy
 from revlake.session import sized_broadcast
 
 
@@ -296,6 +297,32 @@ def order_status_month(order_header: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), "status"))
 
 
+def product_margin(order_line: DataFrame, order_header: DataFrame, product: DataFrame,
+                   subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """Line revenue, standard cost and margin per product and category.
+
+    cost = quantity x the product's standard cost; margin = revenue - cost;
+    margin_pct = margin / revenue x 100 (NULL when revenue is 0). Lines of
+    products missing from the catalogue have no cost and are left out, as
+    are uncategorised products.
+    """
+    dim = product_hierarchy(product, subcategory, category).join(
+        product.select("product_id", "standard_cost"), "product_id")
+    lines = order_line.select("order_id", "product_id", "quantity", "line_total")
+    heads = order_header.select("order_id")
+    costed = (lines.join(heads, "order_id")
+              .join(sized_broadcast(dim.select("product_id", "product_name", "category_name", "standard_cost"),
+                                    bound_by=product), "product_id")
+              .where(F.col("category_name").isNotNull()))
+    out = (costed.groupBy("product_id", "product_name", "category_name")
+           .agg(F.sum("line_total").alias("revenue"),
+                F.sum(F.col("quantity") * F.col("standard_cost")).alias("cost")))
+    return (out.withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(38,6)"))
+            .withColumn("margin_pct", F.when(F.col("revenue") != 0, F.col("margin").cast("double")
+                                             / F.col("revenue").cast("double") * 100.0))
+            .orderBy(F.desc("margin"), "product_id"))
+
+
 # DuckDB statements of the marts, used as independent checks.
 SALES_BY_YEAR_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS year, sum(total_due) AS total_revenue,
@@ -454,3 +481,18 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        count(*) AS order_count, sum(total_due) AS revenue
 FROM order_header GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3
 """
+
+PRODUCT_MARGIN_SQL = """
+WITH c AS (
+  SELECT l.product_id, p.product_name, cat.category_name, l.line_total, l.quantity * p.standard_cost AS cost
+  FROM order_line l
+  JOIN order_header h ON l.order_id = h.order_id
+  JOIN product p ON l.product_id = p.product_id
+  JOIN subcategory s ON p.subcategory_id = s.subcategory_id
+  JOIN category cat ON s.category_id = cat.category_id)
+SELECT product_id, product_name, category_name, sum(line_total) AS revenue, sum(cost) AS cost,
+       sum(line_total) - sum(cost) AS margin,
+       CASE WHEN sum(line_total) <> 0 THEN
+         CAST(sum(line_total) - sum(cost) AS DOUBLE) / CAST(sum(line_total) AS DOUBLE) * 100 END AS margin_pct
+FROM c GROUP BY 1, 2, 3 ORDER BY margin DESC, product_id
+"""

@@ -373,3 +373,8 @@ def check_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def check_range(spark: SparkSession, base: str) -> DataFrame:
     return _check(spark, base, "negative")
+
+
+def product_margin(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return marts.product_margin(t.order_line, t.order_header, t.product, t.subcategory, t.category)

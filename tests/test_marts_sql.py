@@ -44,6 +44,7 @@ CASES = [
     ("channel_month", runs.channel_month, marts.CHANNEL_MONTH_SQL, True),
     ("order_status_month", runs.order_status_month, marts.ORDER_STATUS_MONTH_SQL, True),
     ("validate_tables", runs.validate_tables, quality.VALIDATE_TABLES_SQL, False),
+    ("product_margin", runs.product_margin, marts.PRODUCT_MARGIN_SQL, False),
     ("check_nulls", runs.check_nulls, quality.CHECK_NULLS_SQL, False),
     ("check_duplicates", runs.check_duplicates, quality.CHECK_DUPLICATES_SQL, False),
 ]
