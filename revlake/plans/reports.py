@@ -35,6 +35,7 @@ def mart_order(mart: str) -> list[Column]:
     }
     return orders[mart]() if mart in orders else []
 
+
 # Rows shown per mart on the report page, with section headings.
 REPORT_TABLES = [
     ("sales_by_year", 10, "Sales by Year"),
