@@ -251,7 +251,8 @@ def extract_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bucketed_orders_table(spark: SparkSession, base: str) -> DataFrame:
-    return sinks.bucketed_table(Tables(spark, base).order_header, "order_header_bucketed")
+    return sinks.bucketed_table(Tables(spark, base).order_header, "order_header_bucketed",
+                                path=new_run_dir(spark, "order_header_bucketed"))
 
 
 def sql_over_views(spark: SparkSession, base: str) -> DataFrame:

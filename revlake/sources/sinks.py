@@ -138,13 +138,18 @@ def publish_zones(spark: SparkSession, tables: dict[str, DataFrame], base: str,
 
 
 def bucketed_table(df: DataFrame, table: str, buckets: int = 10, by: str = "customer_id",
-                   sort_by: str = "order_date") -> DataFrame:
+                   sort_by: str = "order_date", path: str | None = None) -> DataFrame:
     """Save ``df`` as a catalog table bucketed and sorted, replacing it; return the table by name.
 
-    Grouping or joining the table on ``by`` needs no shuffle of it.
+    Grouping or joining the table on ``by`` needs no shuffle of it. With
+    ``path`` the table's files live there (an external table), so a new
+    location per load never collides with files an earlier application
+    left in the warehouse folder.
     """
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(sort_by)
-     .saveAsTable(table))
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(sort_by)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
     return df.sparkSession.table(table)
 
 

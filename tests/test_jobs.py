@@ -93,8 +93,10 @@ def test_verified_write_reports_counts(spark, sources, scratch_dir):
     assert row.ok and row.rows_written == row.rows_read_back == sources["order_line"].count()
 
 
-def test_bucketed_table_groups_without_a_shuffle(spark, sources):
-    table = sinks.bucketed_table(sources["order_header"], "orders_bucketed_test")
+def test_bucketed_table_groups_without_a_shuffle(spark, sources, scratch_dir):
+    table = sinks.bucketed_table(sources["order_header"], "orders_bucketed_test", path=f"{scratch_dir}/t1")
+    again = sinks.bucketed_table(sources["order_header"], "orders_bucketed_test", path=f"{scratch_dir}/t2")
+    assert again.count() == table.count()
     assert table.count() == sources["order_header"].count()
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED orders_bucketed_test").collect()}
     assert detail["Num Buckets"] == "10"
