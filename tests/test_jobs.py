@@ -109,3 +109,19 @@ def test_sql_over_views_binds_parameters(spark, sources):
                                  {"d": dt.date(2024, 1, 1)})
     expected = sources["order_header"].where("order_date >= DATE'2024-01-01'").count()
     assert out.first().n == expected
+
+
+def test_fact_lake_partitions_by_month(spark, sources, scratch_dir):
+    from revlake.operators import model
+
+    fact = model.sales_fact(sources["order_line"], sources["order_header"], sources["product"],
+                            sources["subcategory"], sources["category"])
+    summary = {(r.year, r.month): r.rows for r in etl.sales_fact_lake(spark, fact, f"{scratch_dir}/f").collect()}
+    assert sum(summary.values()) == fact.count()
+    stored = spark.read.parquet(f"{scratch_dir}/f")
+    one = stored.where("year = 2023 AND month = 6")
+    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() == summary[(2023, 6)] == fact.where("year(order_date) = 2023 AND month(order_date) = 6").count()
+    assert stored.where("year IS NULL").count() == summary.get((None, None), 0)
+    again = {(r.year, r.month): r.rows for r in etl.sales_fact_lake(spark, fact, f"{scratch_dir}/f").collect()}
+    assert again == summary

@@ -93,3 +93,17 @@ def test_csv_round_trip_of_awkward_text(spark, scratch_dir):
     js = sinks.json_export(df, f"{scratch_dir}/json")
     assert sorted(map(tuple, js.fillna("", ["name"]).collect())) == \
         sorted(map(tuple, df.fillna("", ["name"]).collect()))
+
+
+def test_report_escapes_data_text(spark):
+    t = edge_tables(spark)
+    # A made-up category name with markup characters.
+    category = spark.createDataFrame([(1, 'Tools & <b>"Hand"</b>'), (2, "Garden")],
+                                     "category_id bigint, category_name string")
+    fact = model.sales_fact(t["order_line"], t["order_header"], t["product"], t["subcategory"], category)
+    built = {"sales_by_year": marts.sales_by_year(t["order_header"]), "top_products": marts.top_products(fact),
+             "sales_by_category_month": marts.sales_by_category_month(fact)}
+    page = reports.html_report(spark, built, marts.executive_summary(t["order_header"]), RUN)
+    body = "\n".join(r.html for r in page.where("section >= 3").collect())
+    assert "Tools &amp; &lt;b&gt;&quot;Hand&quot;&lt;/b&gt;" in body
+    assert "<b>" not in body and '"Hand"' not in body
