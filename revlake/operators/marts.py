@@ -323,6 +323,38 @@ def product_margin(order_line: DataFrame, order_header: DataFrame, product: Data
             .orderBy(F.desc("margin"), "product_id"))
 
 
+def sales_by_person_year(order_header: DataFrame) -> DataFrame:
+    """Reseller header revenue, orders and distinct customers per sales person and year.
+
+    Orders without a sales person (online orders) and without a date are
+    left out.
+    """
+    return (order_header
+            .where(F.col("sales_person_id").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy("sales_person_id", year_of("order_date").alias("year"))
+            .agg(F.sum("total_due").alias("total_revenue"),
+                 F.count(F.lit(1)).alias("order_count"),
+                 F.count_distinct("customer_id").alias("unique_customers"))
+            .orderBy("sales_person_id", "year"))
+
+
+def customer_cohorts(order_header: DataFrame) -> DataFrame:
+    """Customer retention by first-order month: active customers per cohort and months since.
+
+    A customer's cohort is the month of their first order; a customer is
+    active in a month when they ordered in it. Both steps are aggregates
+    (per customer, then per customer and month), joined on customer id.
+    """
+    orders = (order_header.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month")))
+    active = orders.distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    joined = active.join(first, "customer_id")
+    return (joined.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_customers"))
+            .orderBy("cohort", "months_since"))
+
+
 # DuckDB statements of the marts, used as independent checks.
 SALES_BY_YEAR_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS year, sum(total_due) AS total_revenue,
@@ -496,3 +528,19 @@ SELECT product_id, product_name, category_name, sum(line_total) AS revenue, sum(
          CAST(sum(line_total) - sum(cost) AS DOUBLE) / CAST(sum(line_total) AS DOUBLE) * 100 END AS margin_pct
 FROM c GROUP BY 1, 2, 3 ORDER BY margin DESC, product_id
 """
+
+SALES_BY_PERSON_YEAR_SQL = """
+SELECT sales_person_id, CAST(year(order_date) AS INTEGER) AS year, sum(total_due) AS total_revenue,
+       count(*) AS order_count, count(DISTINCT customer_id) AS unique_customers
+FROM order_header WHERE sales_person_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+CUSTOMER_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM order_header
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+     f AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY 1)
+SELECT CAST(f.cohort AS DATE) AS cohort, CAST(datediff('month', f.cohort, a.month) AS INTEGER) AS months_since,
+       count(*) AS active_customers
+FROM a JOIN f USING (customer_id) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -379,3 +379,11 @@ def check_range(spark: SparkSession, base: str) -> DataFrame:
 def product_margin(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return marts.product_margin(t.order_line, t.order_header, t.product, t.subcategory, t.category)
+
+
+def sales_by_person_year(spark: SparkSession, base: str) -> DataFrame:
+    return marts.sales_by_person_year(Tables(spark, base).order_header)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return marts.customer_cohorts(Tables(spark, base).order_header)

@@ -45,6 +45,8 @@ CASES = [
     ("order_status_month", runs.order_status_month, marts.ORDER_STATUS_MONTH_SQL, True),
     ("validate_tables", runs.validate_tables, quality.VALIDATE_TABLES_SQL, False),
     ("product_margin", runs.product_margin, marts.PRODUCT_MARGIN_SQL, False),
+    ("sales_by_person_year", runs.sales_by_person_year, marts.SALES_BY_PERSON_YEAR_SQL, True),
+    ("customer_cohorts", runs.customer_cohorts, marts.CUSTOMER_COHORTS_SQL, True),
     ("check_nulls", runs.check_nulls, quality.CHECK_NULLS_SQL, False),
     ("check_duplicates", runs.check_duplicates, quality.CHECK_DUPLICATES_SQL, False),
 ]
