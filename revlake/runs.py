@@ -191,6 +191,7 @@ def incremental_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refreshed_sales_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly mart rebuilt from the header snapshot after an incremental load."""
     t = Tables(spark, base)
     root = new_run_dir(spark, "refresh")
     result = inc.incremental_load(spark, t.order_header, t.order_header_changes, f"{root}/order_header")
@@ -313,6 +314,7 @@ def html_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def html_report(spark: SparkSession, base: str) -> DataFrame:
+    """The report page built from the marts and written as one HTML file; its lines."""
     t = Tables(spark, base)
     page = reports.html_report(spark, _marts(t), marts.executive_summary(t.order_header), REPORT_RUN_TIME)
     out = new_run_dir(spark, "report")
