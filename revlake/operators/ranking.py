@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from revlake.session import ensure_checkpoint_dir, sized_broadcast
 
+# Offsets rows are (range id, group keys, running total): a few dozen bytes each.
+OFFSET_BROADCAST_ROWS = 2_000_000
+
 
 def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,7 +35,8 @@ def position_before(df: DataFrame, group_cols: list[str], order_cols: list, weig
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        configured = spark.conf.get("spark.sql.shuffle.partitions")
+        partitions = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
     orders = [_as_column(c) for c in order_cols]
     ranged = (df.repartitionByRange(partitions, *[F.asc_nulls_first(g) for g in group_cols], *orders)
               .withColumn("_pid", F.spark_partition_id())
@@ -48,6 +52,7 @@ def position_before(df: DataFrame, group_cols: list[str], order_cols: list, weig
     cond = local["_pid"] == offsets["_pid"]
     for g in group_cols:
         cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
-    joined = local.join(sized_broadcast(offsets), cond)
+    # One small row per (range, group): broadcast up to a few million of them.
+    joined = local.join(sized_broadcast(offsets, OFFSET_BROADCAST_ROWS), cond)
     keep = [local[c] for c in df.columns]
     return joined.select(*keep, (offsets["_off"] + local["_local"]).cast("bigint").alias(out_col))
