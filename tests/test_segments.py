@@ -90,3 +90,13 @@ def test_clusters_are_a_fixed_point(spark, data_root):
         assert own <= best * (1 + 1e-6) + 1e-12
     again = {r.customer_id: r.cluster for r in segments.customer_clusters(rfm, k=4, seed=7).collect()}
     assert again == clusters
+
+
+def test_clusters_use_every_number_on_tiny_input(spark):
+    # Made-up measures: five distinct customers, two of them identical.
+    rfm = spark.createDataFrame([(1, 10, 1, 5.0), (2, 10, 1, 5.0), (3, 300, 4, 90.0), (4, 40, 2, 20.0),
+                                 (5, 700, 9, 400.0), (6, 5, 1, 1.0)],
+                                "customer_id bigint, recency_days int, frequency bigint, monetary double")
+    out = {r.customer_id: r.cluster for r in segments.customer_clusters(rfm, k=4, seed=1).collect()}
+    assert set(out.values()) == {0, 1, 2, 3}
+    assert out[1] == out[2]
