@@ -39,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     inc.add_argument("--into", required=True, help="snapshots root; a new v=NNNNNN folder is written")
     inc.add_argument("--cutoff", help="ISO timestamp; default: greatest stored modified_at")
     inc.add_argument("--lookback-hours", type=float, default=0.0)
+    inc.add_argument("--unique", action="store_true",
+                     help="the stored input is an earlier snapshot (one row per order), so untouched "
+                          "orders are copied without de-duplication")
     return p
 
 
@@ -62,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         cutoff = dt.datetime.fromisoformat(args.cutoff) if args.cutoff else None
         result = incremental.incremental_load(
             spark, spark.read.parquet(args.snapshot), spark.read.parquet(args.changes), args.into, cutoff,
-            dt.timedelta(hours=args.lookback_hours))
+            dt.timedelta(hours=args.lookback_hours), stored_unique=args.unique)
         out = spark.createDataFrame([(result.path, result.rows, result.next_cutoff)],
                                     "path string, rows bigint, next_cutoff timestamp_ntz")
     out.show(200, truncate=False)
