@@ -22,38 +22,38 @@ class QualityCheckFailed(RuntimeError):
     """A check configured to fail found a problem."""
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def table_findings(name: str, df: DataFrame, severities: dict[str, str] | None = None,
                    negative_column: str = "total_due") -> DataFrame:
     sev = {c: "warn" for c in CHECKS}
     sev.update(severities or {})
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    aggs = [F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_dups")]
-    aggs += [F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"_null_{i}")
+    # One aggregate over the grouped rows computes every check of the table.
+    aggs = ["coalesce(sum(_n), 0) AS _rows", "coalesce(sum(_n - 1), 0) AS _dups"]
+    aggs += [f"coalesce(sum(CASE WHEN {_ident(c)} IS NULL THEN _n END), 0) AS _null_{i}"
              for i, c in enumerate(cols)]
-    has_negative = negative_column in cols
-    if has_negative:
-        aggs.append(F.coalesce(F.sum(F.when(F.col(negative_column) < 0, F.col("_n"))), F.lit(0))
-                    .alias("_neg"))
-    one = grouped.agg(*aggs)
-
-    def finding(check, column, observed):
-        return F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name"),
-                        observed.cast("bigint").alias("observed"))
-
-    items = [finding("row_count", None, F.col("_rows")), finding("duplicates", None, F.col("_dups"))]
-    items += [finding("nulls", c, F.col(f"_null_{i}")) for i, c in enumerate(cols)]
-    if has_negative:
-        items.append(finding("negative", negative_column, F.col("_neg")))
-    long = one.select(F.explode(F.array(*items)).alias("f")).select("f.*")
+    items = ["'row_count', CAST(NULL AS STRING), _rows", "'duplicates', CAST(NULL AS STRING), _dups"]
+    items += [f"'nulls', {_text(c)}, _null_{i}" for i, c in enumerate(cols)]
+    if negative_column in cols:
+        aggs.append(f"coalesce(sum(CASE WHEN {_ident(negative_column)} < 0 THEN _n END), 0) AS _neg")
+        items.append(f"'negative', {_text(negative_column)}, _neg")
+    one = grouped.agg(*[F.expr(a) for a in aggs])
+    long = one.selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (check_name, column_name, observed)")
     long = long.where((F.col("check_name") != "nulls") | (F.col("observed") > 0))
     problem = (F.when(F.col("check_name") == "row_count", F.col("observed") == 0)
                .otherwise(F.col("observed") > 0))
     sev_col = F.create_map(*[x for c in CHECKS for x in (F.lit(c), F.lit(sev[c]))])[F.col("check_name")]
     status = F.when(problem, sev_col).otherwise(F.lit("ok"))
-    return long.select(F.lit(name).alias("table_name"), "check_name", "column_name", "observed",
-                       status.alias("status"))
+    return long.select(F.lit(name).alias("table_name"), "check_name", "column_name",
+                       F.col("observed").cast("bigint").alias("observed"), status.alias("status"))
 
 
 def validate_tables(tables: dict[str, DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
