@@ -125,3 +125,19 @@ def test_fact_lake_partitions_by_month(spark, sources, scratch_dir):
     assert stored.where("year IS NULL").count() == summary.get((None, None), 0)
     again = {(r.year, r.month): r.rows for r in etl.sales_fact_lake(spark, fact, f"{scratch_dir}/f").collect()}
     assert again == summary
+
+
+def test_report_outputs_read_back_equal_their_marts(spark, sources, scratch_dir):
+    etl.etl_job(spark, sources, f"{scratch_dir}/lake")
+    manifest = reports.report_job(spark, f"{scratch_dir}/lake", f"{scratch_dir}/out", RUN).collect()
+    stamp = "20260101_120000"
+    for mart in reports.MART_NAMES:
+        stored = spark.read.parquet(lake.zone_path(f"{scratch_dir}/lake", "analytics", mart))
+        name = f"{reports.EXPORT_NAMES[mart]}_{stamp}"
+        as_csv = sinks.read_delimited(spark, f"{scratch_dir}/out/{name}.csv", stored.schema, header=True)
+        as_json = spark.read.schema(stored.schema).json(f"{scratch_dir}/out/{name}.json")
+        expected = sorted(map(tuple, stored.collect()), key=str)
+        assert sorted(map(tuple, as_csv.collect()), key=str) == expected
+        assert sorted(map(tuple, as_json.collect()), key=str) == expected
+        rows = {r.artifact: r.rows for r in manifest}
+        assert rows[f"{name}.csv"] == rows[f"{name}.json"] == len(expected)
