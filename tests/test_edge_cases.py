@@ -167,3 +167,16 @@ def test_layout_helpers(spark, t):
     assert sets.prefix_filter(t["product"], "product_name", "Ham").count() == 2
     renamed = sets.project_columns(h, {"order_id": "id", "total_due": "amount"})
     assert renamed.columns == ["id", "amount"]
+
+
+def test_conform_maps_a_source_onto_the_entity_schema(spark):
+    from revlake.schema import CATEGORY, conform
+
+    # A made-up source with extra columns, text ids and a different column order.
+    src = spark.createDataFrame([("Bikes", "1", "2024-01-02 03:04:05", "x")],
+                                "category_name string, category_id string, modified_at string, extra string")
+    out = conform(src, CATEGORY)
+    assert out.schema == CATEGORY
+    row = out.first()
+    assert (row.category_id, row.category_name) == (1, "Bikes")
+    assert row.modified_at.isoformat() == "2024-01-02T03:04:05"
