@@ -180,3 +180,13 @@ def test_conform_maps_a_source_onto_the_entity_schema(spark):
     row = out.first()
     assert (row.category_id, row.category_name) == (1, "Bikes")
     assert row.modified_at.isoformat() == "2024-01-02T03:04:05"
+
+
+def test_cluster_settings_scale_with_input():
+    from revlake.session import cluster_settings
+
+    small = cluster_settings(10 * 1024 ** 3)
+    large = cluster_settings(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
