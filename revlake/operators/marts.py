@@ -355,6 +355,26 @@ def customer_cohorts(order_header: DataFrame) -> DataFrame:
             .orderBy("cohort", "months_since"))
 
 
+def category_channel_year(order_line: DataFrame, order_header: DataFrame, product: DataFrame,
+                          subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """Line revenue and lines per year, category and channel (online or reseller).
+
+    Lines meet their headers for the date and channel, then the flattened
+    product dimension (broadcast after a bounded count); uncategorised
+    lines are left out, as in the category marts.
+    """
+    dim = product_hierarchy(product, subcategory, category).select("product_id", "category_name")
+    channel = F.when(F.col("online_order"), F.lit("online")).otherwise(F.lit("reseller"))
+    lines = order_line.select("order_id", "product_id", "line_total")
+    heads = order_header.select("order_id", "order_date", "online_order")
+    joined = (lines.join(heads, "order_id")
+              .join(sized_broadcast(dim, bound_by=product), "product_id")
+              .where(F.col("category_name").isNotNull()))
+    return (joined.groupBy(year_of("order_date").alias("year"), "category_name", channel.alias("channel"))
+            .agg(F.sum("line_total").alias("total_revenue"), F.count(F.lit(1)).alias("order_line_count"))
+            .orderBy(F.asc_nulls_first("year"), "category_name", "channel"))
+
+
 # DuckDB statements of the marts, used as independent checks.
 SALES_BY_YEAR_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS year, sum(total_due) AS total_revenue,
@@ -544,3 +564,15 @@ SELECT CAST(f.cohort AS DATE) AS cohort, CAST(datediff('month', f.cohort, a.mont
        count(*) AS active_customers
 FROM a JOIN f USING (customer_id) GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CATEGORY_CHANNEL_YEAR_SQL = """
+SELECT CAST(year(h.order_date) AS INTEGER) AS year, c.category_name,
+       CASE WHEN h.online_order THEN 'online' ELSE 'reseller' END AS channel,
+       sum(l.line_total) AS total_revenue, count(*) AS order_line_count
+FROM order_line l
+JOIN order_header h ON l.order_id = h.order_id
+JOIN product p ON l.product_id = p.product_id
+JOIN subcategory s ON p.subcategory_id = s.subcategory_id
+JOIN category c ON s.category_id = c.category_id
+GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2, 3
+"""

@@ -454,3 +454,9 @@ def sales_by_person_year(spark: SparkSession, base: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Active customers per first-order month and months since."""
     return marts.customer_cohorts(Tables(spark, base).order_header)
+
+
+def category_channel_year(spark: SparkSession, base: str) -> DataFrame:
+    """Line revenue and lines per year, category and channel."""
+    t = Tables(spark, base)
+    return marts.category_channel_year(t.order_line, t.order_header, t.product, t.subcategory, t.category)

@@ -47,6 +47,7 @@ CASES = [
     ("product_margin", runs.product_margin, marts.PRODUCT_MARGIN_SQL, False),
     ("sales_by_person_year", runs.sales_by_person_year, marts.SALES_BY_PERSON_YEAR_SQL, True),
     ("customer_cohorts", runs.customer_cohorts, marts.CUSTOMER_COHORTS_SQL, True),
+    ("category_channel_year", runs.category_channel_year, marts.CATEGORY_CHANNEL_YEAR_SQL, True),
     ("check_nulls", runs.check_nulls, quality.CHECK_NULLS_SQL, False),
     ("check_duplicates", runs.check_duplicates, quality.CHECK_DUPLICATES_SQL, False),
 ]
