@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import language, quality
+from revlake.llm import language, near_dedup, quality
 from revlake.llm.common import held_out
 from revlake.sources.tables import read_table
 
@@ -27,3 +27,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.learn(documents, ~held_out("doc_id"))
     return (language.with_language(documents.select("doc_id", "text"), model)
             .select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "rejected"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Group of near copies of each document, and which one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, base, "documents"))
