@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import language, near_dedup, quality
+from revlake.llm import language, near_dedup, packing, quality, token_files
 from revlake.llm.common import held_out
+from revlake.llm.tokens import read_tokenizer
+from revlake.session import new_run_dir
 from revlake.sources.tables import read_table
 
 ACCEPT_QUALITY = 0.7
 
 
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's JSON text, from the folder that ``TOKENIZER_DIR`` names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is well written, learned from three quarters of the labels."""
     documents = read_table(spark, base, "documents").select("doc_id", "text")
@@ -32,3 +41,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Group of near copies of each document, and which one to keep."""
     return near_dedup.near_duplicates(read_table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1024."""
+    return packing.packed(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_id_files(spark: SparkSession, base: str) -> DataFrame:
+    """Documents written as compressed token files and read back, with their place in the corpus."""
+    files = token_files.write_token_files(
+        read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"), new_run_dir(spark, "token-ids"))
+    return token_files.read_token_files(files)
