@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import language, near_dedup, packing, quality, token_files
+from revlake.llm import (
+    fingerprints,
+    language,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    token_files,
+    url_filter,
+    warc,
+)
 from revlake.llm.common import held_out
 from revlake.llm.tokens import read_tokenizer
 from revlake.session import new_run_dir
@@ -15,6 +26,28 @@ from revlake.sources.tables import read_table
 
 ACCEPT_QUALITY = 0.7
 
+# Host, start of the path, verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+# The tree that documents are mixed by. Long texts stand in for a domain, which the table lacks.
+LONG_WORDS = 1000
+MIX_LEVELS = {
+    "domain": F.when(mixing.count_words(F.col("text")) >= LONG_WORDS, "long").otherwise("short"),
+    "lang": F.col("lang"),
+    "source": F.col("source"),
+}
+MIX_WEIGHTS = {
+    ("long",): 0.6, ("short",): 0.4,
+    ("long", "en"): 0.55, ("long", "de"): 0.15, ("long", "fr"): 0.15, ("long", "es"): 0.15,
+    ("short", "en"): 0.55, ("short", "de"): 0.15, ("short", "fr"): 0.15, ("short", "es"): 0.15,
+}
+
 
 def tokenizer_file(name: str) -> str:
     """A public tokenizer's JSON text, from the folder that ``TOKENIZER_DIR`` names."""
@@ -53,3 +86,32 @@ def token_id_files(spark: SparkSession, base: str) -> DataFrame:
     files = token_files.write_token_files(
         read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"), new_run_dir(spark, "token-ids"))
     return token_files.read_token_files(files)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.search(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Pages written as web archives and read back, equal payloads stored once."""
+    files = warc.write_archives(read_table(spark, base, "pages"), new_run_dir(spark, "warc"))
+    return warc.read_archives(files)
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents drawn to the target weights of length, language and source."""
+    documents = read_table(spark, base, "documents")
+    return (mixing.mixed(documents, MIX_LEVELS, MIX_WEIGHTS)
+            .select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", mixing.count_words(F.col("text")).alias("words"), "epoch"))
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint of each document and of an edited text, and how alike they are."""
+    return fingerprints.edit_likeness(read_table(spark, base, "documents"))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Each page's URL judged by host and path rules."""
+    return url_filter.judged(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
