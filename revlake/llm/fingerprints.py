@@ -36,9 +36,10 @@ def fingerprint(text: Column, k: int = HASHES) -> Column:
     """
     words = F.split(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE))), "[ \\t-\\r]+")
     hashed = F.transform(words, lambda w: F.xxhash64(w))
+    # Single elements are read in constant time, while a slice would copy the whole array each time.
     shingles = _let(hashed, lambda h: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h) - SHINGLE_WORDS + 1, F.lit(1))),
-        lambda at: F.xxhash64(F.slice(h, at, SHINGLE_WORDS))))
+        F.sequence(F.lit(0), F.greatest(F.size(h) - SHINGLE_WORDS, F.lit(0))),
+        lambda at: F.xxhash64(*[F.get(h, at + i) for i in range(SHINGLE_WORDS)])))
     blank = F.length(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE))) == 0
     none = F.array().cast("array<bigint>")
     return F.when(blank, none).otherwise(F.slice(F.sort_array(F.array_distinct(shingles)), 1, k))

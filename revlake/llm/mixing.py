@@ -19,13 +19,13 @@ from revlake.llm.common import drop_clashes, stored
 # Leaves of the source tree are planned on the driver: one short row each.
 MOST_LEAVES = 200_000
 BINS = 4096
+BYTES_PER_TOKEN = 4
 _SEPARATOR = "\x1f"
 
 
-def count_words(text: Column) -> Column:
-    """White-space separated words of a text, the token measure of the budgets."""
-    plain = F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\t-\\r]+", " "))
-    return F.when(F.length(plain) == 0, 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1).cast("long")
+def estimated_tokens(text: Column) -> Column:
+    """Tokens of a text, taken as ``BYTES_PER_TOKEN`` bytes each; a null text has none."""
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN)
 
 
 def divide(budget: float, weights: list[float], room: list[float]) -> list[float]:
@@ -64,25 +64,26 @@ def leaf_budgets(sizes: Mapping[tuple, float], weights: Mapping[tuple, float], b
 
 
 def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], budget: float | None = None,
-          epochs: int = 2, seed: int = 17) -> DataFrame:
+          epochs: int = 2, seed: int = 17, tokens: Column | None = None) -> DataFrame:
     """``documents`` drawn to the target weights, with ``epoch`` (from 0) added.
 
     ``levels`` names the tree's levels from the root, each with its expression; a
-    null forms a group of its own. ``budget`` is in words and defaults to all
-    words of ``documents``. No leaf is read more than ``epochs`` times or gives
-    more than its budget. Documents without words cost nothing and come with
+    null forms a group of its own. ``budget`` defaults to all tokens of
+    ``documents``; ``tokens`` counts those of a row, by default from its ``text``. No leaf is read more than ``epochs`` times or gives
+    more than its budget. Documents without tokens cost nothing and come with
     each whole epoch. Repeated rows share their fate. An existing ``epoch``
     column is replaced.
     """
     path = F.concat_ws(_SEPARATOR, *[F.coalesce(c.cast("string"), F.lit("\x00")) for c in levels.values()])
+    size = estimated_tokens(F.col("text")) if tokens is None else tokens
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    narrow = stored(documents.select("doc_id", path.alias("leaf"), draw.alias("draw"), count_words(F.col("text")).alias("words")), "mix-sizes")
-    leaves = {tuple(r["leaf"].split(_SEPARATOR)): r["words"]
-              for r in narrow.groupBy("leaf").agg(F.sum("words").alias("words")).limit(MOST_LEAVES + 1).collect()}
+    narrow = stored(documents.select("doc_id", path.alias("leaf"), draw.alias("draw"), size.alias("tokens")), "mix-sizes")
+    leaves = {tuple(r["leaf"].split(_SEPARATOR)): r["tokens"]
+              for r in narrow.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()}
     if len(leaves) > MOST_LEAVES:
         raise ValueError(f"the source tree has more than {MOST_LEAVES} leaves")
     shares = leaf_budgets(leaves, weights, sum(leaves.values()) if budget is None else budget, epochs)
-    plan = [(_SEPARATOR.join(leaf), *(divmod(int(shares[leaf] + 0.5), words) if words else (epochs, 0))) for leaf, words in leaves.items()]
+    plan = [(_SEPARATOR.join(leaf), *(divmod(int(shares[leaf] + 0.5), tokens) if tokens else (epochs, 0))) for leaf, tokens in leaves.items()]
     spark = documents.sparkSession
     budgets = F.broadcast(spark.createDataFrame(plan, "leaf string, whole long, rest long"))
 
@@ -91,13 +92,13 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[t
     signed = F.when(bin_ >= BINS // 2, bin_ - BINS // 2).otherwise(bin_ + BINS // 2)
     binned = narrow.withColumn("bin", signed)
     before = Window.partitionBy("leaf").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (binned.groupBy("leaf", "bin").agg(F.sum("words").alias("words"))
-           .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).join(budgets, "leaf")
-           .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
+    cut = (binned.groupBy("leaf", "bin").agg(F.sum("tokens").alias("tokens"))
+           .withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).join(budgets, "leaf")
+           .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("tokens") > F.col("rest")))
            .select("leaf", "bin", "before", "rest"))
     upto = Window.partitionBy("leaf").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     stop = stored(binned.join(F.broadcast(stored(cut, "mix-cuts")), ["leaf", "bin"])
-                  .withColumn("sum", F.col("before") + F.sum("words").over(upto)).where("sum > rest")
+                  .withColumn("sum", F.col("before") + F.sum("tokens").over(upto)).where("sum > rest")
                   .groupBy("leaf").agg(F.min("draw").alias("stop")), "mix-stops")
     taken = F.col("whole") + F.when(F.col("_draw") < F.col("stop"), 1).otherwise(0)
     return (drop_clashes(documents, "epoch").withColumn("_leaf", path).withColumn("_draw", draw)

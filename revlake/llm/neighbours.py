@@ -27,7 +27,7 @@ SAMPLE_VECTORS = 20_000
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 # A query visits cells until they hold this share of all vectors, and so many vectors at least.
-VISITED_SHARE = 0.45
+VISITED_SHARE = 0.6
 LEAST_VISITED = 2000
 
 

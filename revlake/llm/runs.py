@@ -36,9 +36,9 @@ URL_RULES = (
 )
 
 # The tree that documents are mixed by. Long texts stand in for a domain, which the table lacks.
-LONG_WORDS = 1000
+LONG_TOKENS = 2000
 MIX_LEVELS = {
-    "domain": F.when(mixing.count_words(F.col("text")) >= LONG_WORDS, "long").otherwise("short"),
+    "domain": F.when(mixing.estimated_tokens(F.col("text")) >= LONG_TOKENS, "long").otherwise("short"),
     "lang": F.col("lang"),
     "source": F.col("source"),
 }
@@ -103,7 +103,7 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents drawn to the target weights of length, language and source."""
     documents = read_table(spark, base, "documents")
     return (mixing.mixed(documents, MIX_LEVELS, MIX_WEIGHTS)
-            .select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", mixing.count_words(F.col("text")).alias("words"), "epoch"))
+            .select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
