@@ -11,8 +11,8 @@ import sys
 from array import array
 from types import ModuleType
 
-# Words kept per worker process, about 150 bytes each.
-CACHED_WORDS = 500_000
+# Words kept per worker process, about 180 bytes each.
+CACHED_WORDS = 1_200_000
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -26,21 +26,25 @@ class _Words(dict):
     def __init__(self, encode, before: str, heads: _Words | None = None):
         super().__init__()
         self.encode, self.before, self.heads = encode, before, heads if heads is not None else self
+        self.line_end = encode("\n")
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
+        if "\n" in word:  # two words around a line end are rarely met again as a pair
+            return self._lines(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids = self._parts(word)
         return ids
 
+    def _lines(self, word: str) -> bytes:
+        lines = word.split("\n")
+        if all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+            return self[lines[0]] + b"".join(self.line_end + self.heads[line] for line in lines[1:])
+        return self.encode(self.before + word)
+
     def _parts(self, word: str) -> bytes:
-        if "\n" in word:
-            lines = word.split("\n")
-            if all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
-                return self[lines[0]] + b"".join(self.encode("\n") + self.heads[line] for line in lines[1:])
-            return self.encode(self.before + word)
         core = word.rstrip(_MARKS)
         if core and core != word and core[-1].isalnum() and core[-1] != "\u0130":
             return self[core] + self.heads[word[len(core):]]
