@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights; a document drawn in two epochs appears twice."""
-    return mixing.mixed(docs, runs.MIX_LEVELS, runs.MIX_WEIGHTS).select(docs.columns)
+    return mixing.mixed(docs, runs.mix_levels(), runs.MIX_WEIGHTS).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

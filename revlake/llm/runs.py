@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm import (
@@ -35,13 +35,8 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
-# The tree that documents are mixed by. Long texts stand in for a domain, which the table lacks.
 LONG_TOKENS = 2000
-MIX_LEVELS = {
-    "domain": F.when(mixing.estimated_tokens(F.col("text")) >= LONG_TOKENS, "long").otherwise("short"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
+# Weights of a domain among domains, and of a language within its domain; sources of a language weigh the same.
 MIX_WEIGHTS = {
     ("long",): 0.6, ("short",): 0.4,
     ("long", "en"): 0.55, ("long", "de"): 0.15, ("long", "fr"): 0.15, ("long", "es"): 0.15,
@@ -49,6 +44,12 @@ MIX_WEIGHTS = {
 }
 
 
+def mix_levels() -> dict[str, Column]:
+    """The tree that documents are mixed by. Long texts stand in for a domain, which the table lacks."""
+    size = mixing.estimated_tokens(F.col("text"))
+    return {"domain": F.when(size >= LONG_TOKENS, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
 def tokenizer_file(name: str) -> str:
     """A public tokenizer's JSON text, from the folder that ``TOKENIZER_DIR`` names."""
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
@@ -102,8 +103,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents drawn to the target weights of length, language and source."""
     documents = read_table(spark, base, "documents")
-    return (mixing.mixed(documents, MIX_LEVELS, MIX_WEIGHTS)
-            .select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
+    levels = mix_levels()
+    return (mixing.mixed(documents, levels, MIX_WEIGHTS)
+            .select("doc_id", levels["domain"].alias("domain"), "lang", "source", mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
