@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def safe_split_field(c, sep: str, i: int) -> Column:
     import re
 
     return F.get(F.split(col_(c), re.escape(sep)), i)
+
+
+def wall_time(value: dt.datetime) -> Column:
+    """A timestamp without time zone as a literal, the same in every process and session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -304,13 +304,13 @@ def product_margin(order_line: DataFrame, order_header: DataFrame, product: Data
     cost = quantity x the product's standard cost; margin = revenue - cost;
     margin_pct = margin / revenue x 100 (NULL when revenue is 0). Lines of
     products missing from the catalogue have no cost and are left out, as
-    are uncategorised products.
+    are uncategorised products. A header stored twice counts a line once.
     """
     dim = product_hierarchy(product, subcategory, category).join(
         product.select("product_id", "standard_cost"), "product_id")
     lines = order_line.select("order_id", "product_id", "quantity", "line_total")
     heads = order_header.select("order_id")
-    costed = (lines.join(heads, "order_id")
+    costed = (lines.join(heads, "order_id", "left_semi")
               .join(sized_broadcast(dim.select("product_id", "product_name", "category_name", "standard_cost"),
                                     bound_by=product), "product_id")
               .where(F.col("category_name").isNotNull()))
@@ -538,10 +538,10 @@ PRODUCT_MARGIN_SQL = """
 WITH c AS (
   SELECT l.product_id, p.product_name, cat.category_name, l.line_total, l.quantity * p.standard_cost AS cost
   FROM order_line l
-  JOIN order_header h ON l.order_id = h.order_id
   JOIN product p ON l.product_id = p.product_id
   JOIN subcategory s ON p.subcategory_id = s.subcategory_id
-  JOIN category cat ON s.category_id = cat.category_id)
+  JOIN category cat ON s.category_id = cat.category_id
+  WHERE l.order_id IN (SELECT order_id FROM order_header))
 SELECT product_id, product_name, category_name, sum(line_total) AS revenue, sum(cost) AS cost,
        sum(line_total) - sum(cost) AS margin,
        CASE WHEN sum(line_total) <> 0 THEN

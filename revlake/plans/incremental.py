@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.functions.columns import wall_time
 from revlake.operators.marts import sales_by_year
 from revlake.operators.sets import upsert_latest
 from revlake.sources import lake
@@ -38,7 +39,7 @@ def incoming_changes(changes: DataFrame, cutoff: dt.datetime | None,
     """Changes stamped strictly after ``cutoff - lookback``, as a typed predicate the scan can push down."""
     if cutoff is None:
         return changes
-    return changes.where(F.col("modified_at") > F.lit(cutoff - lookback))
+    return changes.where(F.col("modified_at") > wall_time(cutoff - lookback))
 
 
 def incremental_load(spark: SparkSession, stored: DataFrame, changes: DataFrame, snapshot_root: str,

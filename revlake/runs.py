@@ -19,7 +19,7 @@ from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURC
 from revlake.session import new_run_dir
 from revlake.sources import catalog, exports, sinks
 from revlake.sources import lake as lake_mod
-from revlake.sources.tables import Tables
+from revlake.sources.tables import Tables, table_path
 from revlake.streaming import jobs as streams
 
 
@@ -372,7 +372,7 @@ def customer_clusters(spark: SparkSession, base: str) -> DataFrame:
 def streaming_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Monthly header revenue and orders from the headers read as a stream."""
     run = new_run_dir(spark, "stream_monthly")
-    headers = streams.read_stream(spark, base, ORDER_HEADER, "order_header.parquet")
+    headers = streams.stream_table(spark, table_path(base, "order_header"), ORDER_HEADER)
     return streams.streaming_monthly_revenue(spark, headers, f"{run}/result", f"{run}/checkpoint")
 
 
@@ -380,7 +380,7 @@ def streaming_sales_fact(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows appended as order lines arrive as a stream."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "stream_fact")
-    lines = streams.read_stream(spark, base, ORDER_LINE, "order_line.parquet")
+    lines = streams.stream_table(spark, table_path(base, "order_line"), ORDER_LINE)
     return streams.streaming_sales_fact(spark, lines, t.order_header, t.product, t.subcategory, t.category,
                                         f"{run}/sink", f"{run}/checkpoint")
 
@@ -389,7 +389,7 @@ def change_feed_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Latest header state maintained from the change feed read as a stream."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "stream_upsert")
-    changes = streams.read_stream(spark, base, ORDER_HEADER_CHANGES, "order_header_changes.parquet")
+    changes = streams.stream_table(spark, table_path(base, "order_header_changes"), ORDER_HEADER_CHANGES)
     return streams.change_feed_stream_upsert(spark, t.order_header, changes, f"{run}/state",
                                              f"{run}/checkpoint")
 

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.functions.columns import wall_time
+
 
 def _options(url: str, user: str | None, password: str | None, driver: str | None, **extra) -> dict:
     opts = {"url": url}
@@ -63,7 +65,7 @@ def jdbc_incremental_scan(spark: SparkSession, url: str, table: str, cutoff: dt.
     """
     df = spark.read.format("jdbc").options(**_options(url, user, password, driver, dbtable=table,
                                                       preferTimestampNTZ="true")).load()
-    return df.where(F.col(column) > F.lit(cutoff))
+    return df.where(F.col(column) > wall_time(cutoff))
 
 
 def jdbc_query(spark: SparkSession, url: str, query: str, user: str | None = None,

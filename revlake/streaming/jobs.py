@@ -32,6 +32,20 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table as a stream, whether ``path`` is a folder of part files or a single file.
+
+    A stream can only watch a folder: for a single file it watches the
+    parent and admits that file's name alone.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target)
+    if status.isDirectory():
+        return read_stream(spark, path, schema)
+    folder, _, name = path.rpartition("/")
+    return read_stream(spark, folder, schema, name)
+
+
 def _run(writer, available_now: bool = True) -> None:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
