@@ -125,7 +125,9 @@ def report_bundle(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str
     stamp = file_stamp(run_time)
     rows = []
     for mart, df in marts.items():
-        ordered = df.orderBy(*mart_order(mart)) if mart_order(mart) else df
+        # Marts are small: one sorted partition makes one file with one header.
+        single = df.repartition(1)
+        ordered = single.sortWithinPartitions(*mart_order(mart)) if mart_order(mart) else single
         base = f"{EXPORT_NAMES.get(mart, mart)}_{stamp}"
         rows.append((f"{base}.csv", mart, "csv", write_csv(ordered, f"{out_dir.rstrip('/')}/{base}.csv")))
         rows.append((f"{base}.json", mart, "json", write_json(ordered, f"{out_dir.rstrip('/')}/{base}.json")))

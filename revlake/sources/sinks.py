@@ -50,17 +50,24 @@ def _header_line(df: DataFrame, sep: str) -> str:
 
 
 def _write_lines(lines: DataFrame, path: str, header: str | None, single_file: bool) -> int:
-    """Write text lines (one file per partition) and return the data rows written."""
+    """Write text lines (one file per partition) and return the data rows written.
+
+    A header starts every file. An empty table still gets its header line.
+    """
+    first = lines.sparkSession.createDataFrame([(header,)], "value string").coalesce(1) if header is not None else None
     obs = Observation()
     lines = lines.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
-        lines = lines.repartition(1)
+        lines = lines.coalesce(1)
     if header is not None:
         # The first row of every partition carries the header line, so each file stands alone.
         lines = lines.select(F.when(_row_in_partition() == 0, F.concat(F.lit(header + "\n"), F.col("value")))
                              .otherwise(F.col("value")).alias("value"))
     lines.write.mode("overwrite").text(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    if not rows and first is not None:
+        first.write.mode("overwrite").text(path)
+    return rows
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool,
