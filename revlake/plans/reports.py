@@ -71,19 +71,17 @@ def _lines(spark: SparkSession, section: int, lines: list[str]) -> DataFrame:
 
 
 def _figures(summary: DataFrame) -> DataFrame:
-    """The four headline figures as metric blocks (true customer count and order average)."""
-    def block(label: str, value: Column) -> Column:
-        return F.concat(F.lit(f'<div class="metric"><div class="metric-label">{label}</div>'
-                              '<div class="metric-value">'), html_escape(value), F.lit("</div></div>"))
-
-    items = [
-        block("Total Revenue", F.concat(F.lit("$"), number_text(F.col("total_revenue"), 2))),
-        block("Total Orders", number_text(F.col("total_orders"), 0)),
-        block("Unique Customers", number_text(F.col("unique_customers"), 0)),
-        block("Average Order Value", F.concat(F.lit("$"), number_text(F.col("avg_order_value"), 2))),
-    ]
-    figures = summary.select(F.posexplode(F.array(*items)).alias("p", "html"))
-    return figures.select(F.lit(2).alias("section"), (F.col("p") + 1).cast("int").alias("position"), "html")
+    """The headline figures as terms of a description list, with the true customer count and order average."""
+    money = lambda c: F.concat(F.lit("$"), number_text(F.col(c), 2))
+    shown = {
+        "Revenue of all orders": money("total_revenue"),
+        "Orders": number_text(F.col("total_orders"), 0),
+        "Customers who ordered": number_text(F.col("unique_customers"), 0),
+        "Revenue per order": money("avg_order_value"),
+    }
+    terms = [F.concat(F.lit(f"<dt>{name}</dt><dd>"), html_escape(value), F.lit("</dd>")) for name, value in shown.items()]
+    return (summary.select(F.posexplode(F.array(F.lit("<dl>"), *terms, F.lit("</dl>"))).alias("at", "html"))
+            .select(F.lit(2).alias("section"), (F.col("at") + 1).cast("int").alias("position"), "html"))
 
 
 def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataFrame,
@@ -93,8 +91,8 @@ def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataF
         _lines(spark, 0, ["<!DOCTYPE html>",
                           f'<html><head><meta charset="utf-8"><title>{REPORT_TITLE}</title></head><body>',
                           f"<h1>{REPORT_TITLE}</h1>"]),
-        _lines(spark, 1, [f"<p><strong>Generated:</strong> {page_stamp(run_time)}</p>"]),
-        _lines(spark, 2, ["<h2>Executive Summary</h2>"]),
+        _lines(spark, 1, [f"<p>Figures as of <time>{page_stamp(run_time)}</time></p>"]),
+        _lines(spark, 2, ["<h2>At a glance</h2>"]),
         _figures(summary),
     ]
     section = 3
@@ -103,10 +101,10 @@ def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataF
         parts.append(_lines(spark, section, [f"<h2>{html_escape_text(heading)}</h2>", "<table>"]))
         parts.append(table.select(F.lit(section).alias("section"), (F.col("position") + 2).cast("int")
                                   .alias("position"), "html"))
-        parts.append(spark.createDataFrame([(section, n + 3, "</table>")],
+        last = name == REPORT_TABLES[-1][0]
+        parts.append(spark.createDataFrame([(section, n + 3, "</table></body></html>" if last else "</table>")],
                                            "section int, position int, html string"))
         section += 1
-    parts.append(_lines(spark, section, ["</body></html>"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
