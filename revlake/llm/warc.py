@@ -182,6 +182,8 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                 yield table(rows)
 
     def join_segments(group: pd.DataFrame) -> pd.DataFrame:
+        # Text from several batches comes in chunks, which can't be returned as they are.
+        group = group.astype({c: object for c in ("payload_digest", "record_type", "origin")})
         group = group.drop_duplicates(["segment", "page_id"]).sort_values("segment", ignore_index=True)
         block = b"".join(group["block"])
         if group["segment"].tolist() != list(range(1, len(group) + 1)) or len(block) != group["total_length"].max():
