@@ -36,6 +36,8 @@ MATCHES = 32
 PERCENT = 75
 # One long id per row.
 ID_BROADCAST_ROWS = 2_000_000
+# Sets outside a component that one task compares with the component's members.
+BLOCK_SETS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(2024).integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -136,32 +138,44 @@ def _hub_pairs(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hubs, pairs
 
 
-def _rest_pairs(documents: DataFrame, sets: DataFrame, posts: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a posting, lie in different components and may still be similar.
+def _rest_links(documents: DataFrame, posts: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between sets that share a posting but lie in different components so far.
 
-    Similar sets share at least 3/7 of their summed sizes. The shingles that a
-    set has in common with any other set here bound what it can share.
+    All values whose hubs lie in one component form an area, so that two sets
+    meet once an area, not once a value. Similar sets share at least 3/7 of their
+    summed sizes, and the shingles that a set has in common with any other set
+    here bound what it can share. Where that leaves a pair open, the join
+    compares the full sets, so only links leave it. The sets outside an area's
+    component are dealt into blocks, each compared with the area's members by a
+    task of its own.
     """
     part = lambda df, node, out: (df.join(found.select(F.col("node").alias(node), F.col("component").alias("_c")), node, "left")
                                   .withColumn(out, F.coalesce("_c", node)).drop("_c"))
-    placed = part(part(posts.join(hubs, "token"), "rep", "own"), "hub", "main")
-    placed = stored(placed.select("token", "rep", "own", (F.col("own") != F.col("main")).alias("outside")), "dedup-placed")
-    open_tokens = stored(placed.where("outside").select("token").distinct(), "dedup-open")
-    members = stored(placed.join(open_tokens, "token"), "dedup-members")
-    full = _shingle_sets(documents, stored(members.select("rep").distinct(), "dedup-ids"))
+    placed = part(part(posts.join(hubs, "token"), "rep", "own"), "hub", "area")
+    placed = stored(placed.select("area", "rep", "own").distinct(), "dedup-placed")
+    open_areas = stored(placed.where("own != area").select("area").distinct(), "dedup-open")
+    members = stored(placed.join(open_areas, "area"), "dedup-members")
+    full = stored(_shingle_sets(documents, stored(members.select("rep").distinct(), "dedup-ids")), "dedup-sets")
     alone = (full.select("rep", F.explode("hashes").alias("h")).groupBy("h")
              .agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where("n = 1")
              .groupBy("rep").agg(F.count("*").alias("alone")))
-    bound = (members.select("rep").distinct().join(alone, "rep", "left").join(sets.select("rep", "n_shingles"), "rep")
-             .select("rep", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
-             .where(100 * F.col("common") >= PERCENT * F.col("n_shingles")))
-    able = stored(members.join(stored(bound, "dedup-bounds"), "rep"), "dedup-able")
-    left = able.where("outside").select("token", *[F.col(c).alias(f"l_{c}") for c in ("rep", "own", "n_shingles", "common")])
-    joined = left.join(able, "token").where(
-        (F.col("l_own") != F.col("own")) & (~F.col("outside") | (F.col("l_rep") < F.col("rep")))
-        & ((100 + PERCENT) * F.least("l_common", "common") >= PERCENT * (F.col("l_n_shingles") + F.col("n_shingles")))
-        & (100 * F.least("l_n_shingles", "n_shingles") >= PERCENT * F.greatest("l_n_shingles", "n_shingles")))
-    return joined.select(F.least("l_rep", "rep").alias("a"), F.greatest("l_rep", "rep").alias("b")).distinct()
+    able = stored(full.join(alone, "rep", "left").withColumn("size", F.size("hashes"))
+                  .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
+                  .where(100 * F.col("common") >= PERCENT * F.col("size")).select("rep", "size", "common", "hashes"), "dedup-able")
+    members = stored(members.join(able.select("rep"), "rep"), "dedup-members")
+    blocks = stored(members.where("own != area").groupBy("area").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")), "dedup-blocks")
+    dealt = members.join(blocks, "area")
+    left = dealt.where("own != area").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
+    right = dealt.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    left = stored(left.join(able, "rep").select("area", "block", *[F.col(c).alias(f"l_{c}") for c in ("rep", "own", "size", "common", "hashes")]), "dedup-left")
+    right = stored(right.join(able, "rep").select("area", "block", "rep", "own", "size", "common", "hashes"), "dedup-right")
+    both = F.col("l_size") + F.col("size")
+    # Two sets outside the component meet twice; the smaller id then takes the pair.
+    similar = ((F.col("l_own") != F.col("own")) & ((F.col("own") == right["area"]) | (F.col("l_rep") < F.col("rep")))
+               & ((100 + PERCENT) * F.least("l_common", "common") >= PERCENT * both)
+               & ((100 + PERCENT) * F.size(F.array_intersect("l_hashes", "hashes")) >= PERCENT * both))
+    links = left.join(right, (left["area"] == right["area"]) & (left["block"] == right["block"]) & similar)
+    return stored(links.select(F.least("l_rep", "rep").alias("a"), F.greatest("l_rep", "rep").alias("b")).distinct(), "dedup-links")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -181,7 +195,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs, pairs = _hub_pairs(posts)
     links = _confirmed(documents, sets, pairs)
     found = stored(connected_components(links), "dedup-components")
-    more = _confirmed(documents, sets, _rest_pairs(documents, sets, posts, hubs, found))
+    more = _rest_links(documents, posts, hubs, found)
     if more.limit(1).count():
         stars = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
         found = stored(connected_components(stars.unionByName(more)), "dedup-components")

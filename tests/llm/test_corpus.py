@@ -43,6 +43,29 @@ def test_near_copies_share_a_component(docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_edited_families_match_brute_force(spark):
+    """Two large families of edited copies, many of them too far from most others, and their edits often shared."""
+    pick, texts = random.Random(11), []
+    for family in (21, 22):
+        base, edits = words(family, 110), words(family + 10, 6)
+        for _ in range(330):
+            copy = list(base)
+            for _ in range(pick.randint(0, 7)):
+                copy[pick.randrange(0, 110, 3)] = pick.choice(edits)
+            texts.append(" ".join(copy))
+    sets = [set(near_dedup.shingles(t).tolist()) for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if component[a] != component[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+    assert 20 < len(set(component)) < 600
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 50), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
