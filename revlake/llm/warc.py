@@ -142,7 +142,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                     out = None
         if out is not None:
             out.close()
-        yield pd.DataFrame({"part": part, "file": [f"{folder}/{n}" for n in names]})
+        # Named as objects, since an empty list would become a column of floats.
+        yield pd.DataFrame({"part": part, "file": pd.Series([f"{folder}/{n}" for n in names], dtype=object)})
 
     return stored(placed.mapInPandas(write, "part long, file string"), "warc-files")
 
@@ -182,8 +183,6 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                 yield table(rows)
 
     def join_segments(group: pd.DataFrame) -> pd.DataFrame:
-        # Text from several batches comes in chunks, which can't be returned as they are.
-        group = group.astype({c: object for c in ("payload_digest", "record_type", "origin")})
         group = group.drop_duplicates(["segment", "page_id"]).sort_values("segment", ignore_index=True)
         block = b"".join(group["block"])
         if group["segment"].tolist() != list(range(1, len(group) + 1)) or len(block) != group["total_length"].max():

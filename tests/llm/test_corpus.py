@@ -101,7 +101,7 @@ def test_token_files_give_back_all_ids(docs, tokenizer, scratch_dir):
 def test_archives_give_back_all_payloads(spark, scratch_dir):
     long = "<p>" + "é long page " * 20_000
     pages = [(5, "http://a.org/x y", long), (2, "http://b.org", long), (3, None, None), (4, "u", "short"), (6, "u", "short")]
-    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(9)  # some partitions stay empty
     got = {r.page_id: r for r in warc.read_archives(warc.write_archives(df, f"{scratch_dir}/warc"), with_payload=True).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         2: ("response", None), 5: ("revisit", 2), 3: ("response", None), 4: ("response", None), 6: ("response", None)}
