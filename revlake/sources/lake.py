@@ -44,10 +44,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-
-
 def zone_for(name: str) -> str:
     """Names starting ``sales_by`` or ``top_`` are analytics marts; everything else is raw."""
     return "analytics" if name.startswith(ANALYTICS_PREFIXES) else "raw"
@@ -93,3 +89,26 @@ def version_path(root: str, version: int) -> str:
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return version_path(root, versions[-1]) if versions else None
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def first_version(spark: SparkSession, root: str, checkpoint: str) -> int:
+    """The version under ``root`` that belongs to batch 0 of the stream checkpointed at ``checkpoint``.
+
+    A new checkpoint counts its batches from 0 again, so it continues after
+    the versions already there. The number is kept inside the checkpoint
+    folder, so that a restart finds it and a replayed batch rewrites its own
+    version.
+    """
+    note = f"{checkpoint.rstrip('/')}/first_version"
+    if exists(spark, note):
+        return int(spark.read.text(note).first().value)
+    versions = committed_versions(spark, root)
+    first = versions[-1] + 1 if versions else 1
+    write_text_file(spark, note, f"{first}\n")
+    return first

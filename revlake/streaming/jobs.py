@@ -59,14 +59,17 @@ def streaming_monthly_revenue(spark: SparkSession, headers: DataFrame, result_ro
     The aggregation state holds one row per month; there is no watermark,
     so rows arriving long after their order date still count in their
     order month. Each micro-batch writes the complete result as a new
-    version folder named after the batch, so a replayed batch rewrites the
-    same version. Returns the latest result.
+    version folder numbered after the batch, so a replayed batch rewrites the
+    same version. A new checkpoint starts over and continues the numbering.
+    Returns the latest result.
     """
     monthly = (headers.groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"))
                .agg(F.sum("total_due").alias("monthly_revenue"), F.count(F.lit(1)).alias("order_count")))
 
+    first = lake.first_version(spark, result_root, checkpoint)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(lake.version_path(result_root, batch_id + 1))
+        batch.write.mode("overwrite").parquet(lake.version_path(result_root, first + batch_id))
 
     _run(monthly.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint), available_now)
@@ -106,22 +109,26 @@ def change_feed_stream_upsert(spark: SparkSession, initial: DataFrame, changes:
     """Keep a latest-state table of order headers current from a change stream.
 
     Version 0 is the initial table (exact copies once). Each micro-batch
-    merges its changes into the latest version and writes version
-    ``batch_id + 1``: per order the greatest ``modified_at`` wins, then the
-    greatest change id, with stored initial rows (no change id) losing
-    ties. Only the orders a batch touches are merged; the rest of the state
-    is copied through without a shuffle. The winner does not depend on how changes are split into batches
-    or ordered, replays change nothing, and a batch re-run after a crash
-    finds its version already committed and skips it. Returns the latest
-    state with the header columns.
+    merges its changes into the latest version and writes the next one: per
+    order the greatest ``modified_at`` wins, then the greatest change id, with
+    stored initial rows (no change id) losing ties. Only the orders a batch
+    touches are merged; the rest of the state is copied through without a
+    shuffle. The winner does not depend on how changes are split into batches
+    or ordered, and replays change nothing. A batch re-run after a crash finds
+    its version committed and skips it; a new checkpoint over kept state
+    continues after the latest version. Of the versions this run writes, the
+    latest two stay. Returns the latest state with the header columns.
     """
     columns = initial.columns
     if not lake.committed_versions(spark, state_root):
         (initial.distinct().withColumn(STATE_EXTRA, F.lit(None).cast("bigint"))
          .write.mode("overwrite").parquet(lake.version_path(state_root, 0)))
 
+    first = lake.first_version(spark, state_root, checkpoint)
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
+        target = first + batch_id
         versions = lake.committed_versions(spark, state_root)
         if target in versions:
             return
@@ -132,6 +139,9 @@ def change_feed_stream_upsert(spark: SparkSession, initial: DataFrame, changes:
             merged.write.mode("overwrite").parquet(lake.version_path(state_root, target))
         finally:
             batch.unpersist()
+        written.append(target)
+        if len(written) > 2:
+            lake.remove_dir(spark, lake.version_path(state_root, written.pop(0)))
 
     _run(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
     return spark.read.parquet(lake.latest_version_path(spark, state_root)).select(*columns)

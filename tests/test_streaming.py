@@ -74,3 +74,19 @@ def test_sales_fact_stream_appends_each_line_once(spark, odd, scratch_dir):
     final = jobs.streaming_sales_fact(spark, jobs.read_stream(spark, inbox, ORDER_LINE, max_files_per_trigger=1),
                                       *args)
     assert_matches_sql(final, odd, model.SALES_FACT_SQL)
+
+
+def test_new_checkpoint_over_kept_state_loses_no_change(spark, odd, scratch_dir):
+    t = Tables(spark, odd)
+    files = _split(t.order_header_changes, f"{scratch_dir}/staged", 4)
+    inbox, state = f"{scratch_dir}/inbox", f"{scratch_dir}/state"
+    _feed(files[:3], inbox)
+    jobs.change_feed_stream_upsert(
+        spark, t.order_header, jobs.read_stream(spark, inbox, ORDER_HEADER_CHANGES, max_files_per_trigger=1),
+        state, f"{scratch_dir}/cp1")
+    assert len([v for v in os.listdir(state) if v.startswith("v=")]) == 3
+    _feed(files[3:], f"{scratch_dir}/late")
+    final = jobs.change_feed_stream_upsert(
+        spark, t.order_header, jobs.read_stream(spark, f"{scratch_dir}/late", ORDER_HEADER_CHANGES), state,
+        f"{scratch_dir}/cp2")
+    assert_matches_sql(final, odd, jobs.CHANGE_FEED_STREAM_UPSERT_SQL)
