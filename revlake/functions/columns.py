@@ -37,18 +37,6 @@ def percent_change(current, previous) -> Column:
     return F.when(prev != 0, (cur - prev) / prev * 100.0)
 
 
-def null_default(c, default) -> Column:
-    """A missing value becomes ``default`` (0 for metrics, '' for cells)."""
-    return F.coalesce(col_(c), F.lit(default))
-
-
-def safe_split_field(c, sep: str, i: int) -> Column:
-    """Field ``i`` (0-based) of ``c`` split on the literal ``sep``; NULL when absent."""
-    import re
-
-    return F.get(F.split(col_(c), re.escape(sep)), i)
-
-
 def wall_time(value: dt.datetime) -> Column:
     """A timestamp without time zone as a literal, the same in every process and session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

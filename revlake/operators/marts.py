@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revlake.functions.columns import mean_double, month_of, year_of
 from revlake.operators.model import SALES_FACT_SQL as _FACT_SQL
 from revlake.operators.model import product_hierarchy
+from revlake.operators.sets import in_calendar_year
 from revlake.session import sized_broadcast
 
 
@@ -101,7 +102,7 @@ def revenue_totals(order_header: DataFrame, year: int | None = None) -> DataFram
     """Sum, count and mean of order totals, overall or for one calendar year (one row)."""
     rows = order_header
     if year is not None:
-        rows = rows.where(year_of("order_date") == F.lit(year))
+        rows = in_calendar_year(rows, "order_date", year)
     return rows.agg(F.lit(year).cast("int").alias("year"),
                     F.sum("total_due").alias("revenue"),
                     F.count(F.lit(1)).alias("order_count"),
@@ -135,22 +136,42 @@ def executive_summary(order_header: DataFrame) -> DataFrame:
         F.col("unique_customers").cast("bigint"), F.col("avg_order_value").cast("double"))
 
 
-def executive_summary_from_yearly(yearly: DataFrame) -> DataFrame:
-    """Headline figures when only the stored yearly mart is at hand (one row).
+def product_month_sums(fact: DataFrame) -> DataFrame:
+    """Categorised line sums and counts per year, month, category and product name.
 
-    Revenue, orders and the true mean order value (revenue / orders) follow
-    exactly from the mart; distinct customers over all years do not, so
-    ``unique_customers`` falls back to the busiest year's count.
+    A small table from which both line marts follow exactly, so one job joins
+    lines and headers once.
     """
-    rolled = yearly.agg(F.sum("total_revenue").alias("_rev"), F.sum("order_count").alias("_n"),
-                        F.max("unique_customers").alias("_peak"), F.avg("avg_order_value").alias("_mean"))
-    return rolled.select(
-        F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("_peak"), F.lit(0)).cast("bigint").alias("peak_year_customers"),
-        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("mean_yearly_order_value"),
-        F.coalesce(F.col("_peak"), F.lit(0)).cast("bigint").alias("unique_customers"),
-        F.coalesce(F.try_divide(F.col("_rev").cast("double"), F.col("_n")), F.lit(0.0)).alias("avg_order_value"))
+    return (_categorised(fact)
+            .groupBy(year_of("order_date").alias("year"), month_of("order_date").alias("month"),
+                     "category_name", "product_name")
+            .agg(F.sum("line_total").alias("revenue"), F.count("line_total").alias("revenue_lines"),
+                 F.sum("unit_price").alias("prices"), F.count("unit_price").alias("price_lines"),
+                 F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")))
+
+
+def _mean_of_sums(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total).cast("double"), F.sum(count))
+
+
+def category_months_from_sums(sums: DataFrame) -> DataFrame:
+    """``sales_by_category_month`` from stored ``product_month_sums``."""
+    return (sums.groupBy("year", "month", "category_name")
+            .agg(F.sum("revenue").alias("total_revenue"), F.sum("lines").alias("order_line_count"),
+                 _mean_of_sums("revenue", "revenue_lines").alias("avg_line_total"),
+                 F.sum("quantity").alias("total_quantity"))
+            .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"),
+                     F.desc("total_revenue"), F.asc("category_name")))
+
+
+def top_products_from_sums(sums: DataFrame, k: int = 50) -> DataFrame:
+    """``top_products`` from stored ``product_month_sums``."""
+    return (sums.groupBy("product_name", "category_name")
+            .agg(F.sum("revenue").alias("total_revenue"), F.sum("quantity").alias("total_quantity"),
+                 F.sum("lines").alias("order_line_count"),
+                 _mean_of_sums("prices", "price_lines").alias("avg_unit_price"))
+            .orderBy(F.desc("total_revenue"), F.asc("product_name"), F.asc("category_name"))
+            .limit(k))
 
 
 def top_products(fact: DataFrame, k: int = 50) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Data-quality checks returned as findings rows, one scan per table.
+"""Data-quality checks returned as findings rows.
 
-Row count, duplicate surplus, NULL counts per column and negative totals
-all come from a single ``groupBy(<all columns>).count()`` per table:
-copies combine map-side, and every check is a sum over the grouped rows.
-Findings have the columns (table_name, check_name, column_name, observed,
-status); a check set to ``fail`` that finds a problem gets status ``fail``.
+Row counts, NULL counts and negative totals come from one plain scan per
+table. Surplus copies are found in two steps: rows are counted by a hash,
+then whole rows are compared only where a hash repeats. Findings have the
+columns (table_name, check_name, column_name, observed, status); a check set
+to ``fail`` that finds a problem gets status ``fail``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import sized_broadcast
+from revlake.session import DEFAULT_BROADCAST_ROWS, ensure_checkpoint_dir, sized_broadcast
 
 CHECKS = ("row_count", "duplicates", "nulls", "negative")
 FINDING_COLUMNS = ["table_name", "check_name", "column_name", "observed", "status"]
@@ -26,43 +29,68 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _scan_counts(df: DataFrame, checks: Collection[str], negative_column: str) -> DataFrame | None:
+    """(check_name, column_name, observed) of the checks that one scan can answer."""
+    measures = []
+    if "row_count" in checks:
+        measures.append(("row_count", None, F.count(F.lit(1))))
+    if "nulls" in checks:
+        measures += [("nulls", c, F.count_if(F.col(_ident(c)).isNull())) for c in df.columns]
+    if "negative" in checks and negative_column in df.columns:
+        measures.append(("negative", negative_column, F.count_if(F.col(_ident(negative_column)) < 0)))
+    if not measures:
+        return None
+    one = df.agg(*[m.alias(f"_m{i}") for i, (_, _, m) in enumerate(measures)])
+    rows = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name"),
+                              F.col(f"_m{i}").alias("observed")) for i, (check, column, _) in enumerate(measures)])
+    return one.select(F.inline(rows))
+
+
+def surplus_copies(df: DataFrame, max_hashes: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows beyond the first of each set of equal rows, as one row with the column ``observed``.
+
+    Only 8-byte hashes are shuffled to find candidates. Whole rows are then
+    grouped where a hash repeats, so a chance collision counts nothing. With
+    more than ``max_hashes`` repeated hashes most rows are candidates anyway,
+    and all rows are grouped; copies combine before the shuffle either way.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    hashed = F.xxhash64(*[F.col(_ident(c)) for c in df.columns])
+    repeated = (df.select(hashed.alias("_hash")).groupBy("_hash").count()
+                .where(F.col("count") > 1).select("_hash").checkpoint())
+    candidates = df
+    if repeated.limit(max_hashes + 1).count() <= max_hashes:
+        candidates = df.withColumn("_hash", hashed).join(F.broadcast(repeated), "_hash", "left_semi")
+    copies = candidates.groupBy(*[F.col(_ident(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("observed"))
 
 
 def table_findings(name: str, df: DataFrame, severities: dict[str, str] | None = None,
-                   negative_column: str = "total_due") -> DataFrame:
-    sev = {c: "warn" for c in CHECKS}
-    sev.update(severities or {})
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    # One aggregate over the grouped rows computes every check of the table.
-    aggs = ["coalesce(sum(_n), 0) AS _rows", "coalesce(sum(_n - 1), 0) AS _dups"]
-    aggs += [f"coalesce(sum(CASE WHEN {_ident(c)} IS NULL THEN _n END), 0) AS _null_{i}"
-             for i, c in enumerate(cols)]
-    items = ["'row_count', CAST(NULL AS STRING), _rows", "'duplicates', CAST(NULL AS STRING), _dups"]
-    items += [f"'nulls', {_text(c)}, _null_{i}" for i, c in enumerate(cols)]
-    if negative_column in cols:
-        aggs.append(f"coalesce(sum(CASE WHEN {_ident(negative_column)} < 0 THEN _n END), 0) AS _neg")
-        items.append(f"'negative', {_text(negative_column)}, _neg")
-    one = grouped.agg(*[F.expr(a) for a in aggs])
-    long = one.selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (check_name, column_name, observed)")
-    long = long.where((F.col("check_name") != "nulls") | (F.col("observed") > 0))
+                   negative_column: str = "total_due", checks: Collection[str] = CHECKS) -> DataFrame | None:
+    """Findings of ``checks`` for one table, or None when no check applies to it."""
+    parts = [_scan_counts(df, checks, negative_column)]
+    if "duplicates" in checks:
+        parts.append(surplus_copies(df).select(F.lit("duplicates").alias("check_name"),
+                                               F.lit(None).cast("string").alias("column_name"), "observed"))
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return None
+    found = reduce(DataFrame.unionByName, parts)
+    found = found.where((F.col("check_name") != "nulls") | (F.col("observed") > 0))
     problem = (F.when(F.col("check_name") == "row_count", F.col("observed") == 0)
                .otherwise(F.col("observed") > 0))
-    sev_col = F.create_map(*[x for c in CHECKS for x in (F.lit(c), F.lit(sev[c]))])[F.col("check_name")]
-    status = F.when(problem, sev_col).otherwise(F.lit("ok"))
-    return long.select(F.lit(name).alias("table_name"), "check_name", "column_name",
-                       F.col("observed").cast("bigint").alias("observed"), status.alias("status"))
+    severity = {c: "warn" for c in CHECKS} | (severities or {})
+    on_problem = F.create_map(*[F.lit(x) for c in CHECKS for x in (c, severity[c])])[F.col("check_name")]
+    return found.select(F.lit(name).alias("table_name"), "check_name", "column_name",
+                        F.col("observed").cast("bigint").alias("observed"),
+                        F.when(problem, on_problem).otherwise(F.lit("ok")).alias("status"))
 
 
-def validate_tables(tables: dict[str, DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
-    """Findings for every table, unioned; all columns are checked."""
-    frames = [table_findings(n, df, severities) for n, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def validate_tables(tables: dict[str, DataFrame], severities: dict[str, str] | None = None,
+                    checks: Collection[str] = CHECKS) -> DataFrame:
+    """Findings of ``checks`` for every table they apply to, unioned; all columns are checked."""
+    frames = [table_findings(n, df, severities, checks=checks) for n, df in tables.items()]
+    return reduce(DataFrame.unionByName, [f for f in frames if f is not None])
 
 
 def raise_on_failures(findings: DataFrame) -> None:
@@ -88,18 +116,22 @@ RELATIONSHIPS = [
 def broken_references(name: str, child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows, NULL references and references matching no parent key, for one relationship.
 
-    Parent keys are de-duplicated first, so the left join never multiplies
-    child rows; small parents are broadcast after a bounded size check.
+    Child rows are counted per reference before they meet the parent keys, so
+    a reference that many rows share is one row in the join.
     """
     keys = parent.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct() \
         .withColumn("_hit", F.lit(True))
-    joined = child.select(F.col(column).alias("_ref")).join(
-        sized_broadcast(keys, bound_by=parent), F.col("_ref") == F.col("_key"), "left")
+    refs = child.groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = refs.join(sized_broadcast(keys, bound_by=parent), F.col("_ref") == F.col("_key"), "left")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
     return joined.agg(
         F.lit(name).alias("relationship"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-        F.count_if(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("broken_refs"))
+        rows_where(F.lit(True)).alias("child_rows"),
+        rows_where(F.col("_ref").isNull()).alias("null_refs"),
+        rows_where(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("broken_refs"))
 
 
 def referential_integrity(tables: dict[str, DataFrame], relationships=RELATIONSHIPS) -> DataFrame:

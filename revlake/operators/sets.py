@@ -18,12 +18,6 @@ def orders_since(order_header: DataFrame, since: dt.date) -> DataFrame:
     return order_header.where(F.col("order_date") >= F.lit(since))
 
 
-def null_filter(df: DataFrame, column: str, keep_null: bool = False) -> DataFrame:
-    """Rows where ``column`` is NULL (``keep_null``) or is not NULL."""
-    c = F.col(column)
-    return df.where(c.isNull() if keep_null else c.isNotNull())
-
-
 def in_calendar_year(df: DataFrame, column: str, year: int) -> DataFrame:
     """Rows whose date falls in ``year``, as a half-open range the scan can prune on."""
     c = F.col(column)

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.operators import marts, model, quality
-from revlake.plans.reports import report_job
+from revlake.plans.reports import SUMMARY_NAME, report_job
 from revlake.schema import SOURCE_TABLES
+from revlake.session import ensure_checkpoint_dir
 from revlake.sources import lake
 
 MANIFEST_SCHEMA = "zone string, dataset string, rows_written bigint, rows_read_back bigint"
@@ -29,15 +29,31 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, zone: str, name: str
     rows.append((zone, name, written, spark.read.parquet(path).count()))
 
 
-def build_marts(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The three published marts from a table set, plus the fact they share."""
+def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three published marts from a table set.
+
+    Lines and headers are joined once, into product sums per month that are
+    stored by a checkpoint; both line marts are computed from those.
+    """
     fact = model.sales_fact(tables["order_line"], tables["order_header"], tables["product"],
                             tables["subcategory"], tables["category"])
+    ensure_checkpoint_dir(fact.sparkSession)
+    sums = marts.product_month_sums(fact).checkpoint()
     return {
-        "sales_by_category_month": marts.sales_by_category_month(fact),
-        "top_products": marts.top_products(fact),
-        "sales_by_year": marts.sales_by_year(tables["order_header"]),
-    }, fact
+        "sales_by_category_month": marts.category_months_from_sums(sums),
+        "top_products": marts.top_products_from_sums(sums),
+        "sales_by_year": marts.sales_by_year(tables["order_header"]).checkpoint(),
+    }
+
+
+def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], lake_base: str) -> list:
+    """Store the marts and the headline figures in the analytics zone; returns the marts' manifest rows."""
+    rows: list = []
+    for name, df in build_marts(tables).items():
+        _publish(spark, df, lake.zone_path(lake_base, "analytics", name), "analytics", name, rows)
+    lake.counted_write(marts.executive_summary(tables["order_header"]),
+                       lake.zone_path(lake_base, "analytics", SUMMARY_NAME))
+    return rows
 
 
 def etl_job(spark: SparkSession, sources: dict[str, DataFrame], lake_base: str,
@@ -52,14 +68,7 @@ def etl_job(spark: SparkSession, sources: dict[str, DataFrame], lake_base: str,
     _publish(spark, quality.validate_tables(raw, severities), findings_path, "quality", "findings", rows)
     quality.raise_on_failures(spark.read.parquet(findings_path))
 
-    built, fact = build_marts(raw)
-    # Two marts read the fact: keep its narrow projection for the second pass.
-    fact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in built.items():
-            _publish(spark, df, lake.zone_path(lake_base, "analytics", name), "analytics", name, rows)
-    finally:
-        fact.unpersist()
+    rows += publish_marts(spark, raw, lake_base)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

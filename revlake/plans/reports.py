@@ -2,23 +2,23 @@
 
 Tables are rendered by Spark: an ordered ``limit`` (a bounded top-k),
 cell formatting and escaping as column expressions, and ``concat`` into
-``<tr>`` lines. Only the finished page, at most a few dozen lines, is
-gathered to write one HTML file.
+``<tr>`` lines. Only those few dozen finished lines are gathered.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.formatting import (
     cell_text, file_stamp, html_escape, html_escape_text, number_text, page_stamp)
-from revlake.operators.marts import executive_summary, executive_summary_from_yearly
 from revlake.sources import lake
 from revlake.sources.sinks import write_csv, write_json
 
+# The stored one-row table of headline figures, beside the marts.
+SUMMARY_NAME = "executive_summary"
 MART_NAMES = ("sales_by_year", "top_products", "sales_by_category_month")
 # Name each mart is exported under.
 EXPORT_NAMES = {"sales_by_year": "sales_by_year", "top_products": "top_products",
@@ -47,22 +47,20 @@ NO_DATA = "<p>No data available</p>"
 
 
 def html_table(df: DataFrame, n: int = 20, order: list[Column] | None = None) -> DataFrame:
-    """First ``n`` rows in ``order`` as HTML table lines: (position, html).
+    """First ``n`` rows as HTML table lines: (position, html).
 
+    Rows stand in ``order``, or in the table's own order if none is given.
     Position 0 is the header row; positions 1..k the rows. An empty table
     gives one row, position 0, with a 'No data available' paragraph.
     """
     spark = df.sparkSession
-    order = order or [F.asc_nulls_first(c) for c in df.columns]
-    top = df.orderBy(*order).limit(n)
     cells = [F.concat(F.lit("<td>"), html_escape(cell_text(F.col(f.name), f.name, f.dataType)), F.lit("</td>"))
              for f in df.schema.fields]
-    body = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                      F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("html"))
-    if top.limit(1).count() == 0:
-        return spark.createDataFrame([(0, NO_DATA)], "position int, html string")
+    top = (df.orderBy(*order) if order else df).limit(n)
+    shown = [r.html for r in top.select(F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("html")).collect()]
     head = "<tr>" + "".join(f"<th>{html_escape_text(c)}</th>" for c in df.columns) + "</tr>"
-    return spark.createDataFrame([(0, head)], "position int, html string").unionByName(body)
+    lines = [head, *shown] if shown else [NO_DATA]
+    return spark.createDataFrame(list(enumerate(lines)), "position int, html string")
 
 
 def _lines(spark: SparkSession, section: int, lines: list[str]) -> DataFrame:
@@ -97,13 +95,10 @@ def html_report(spark: SparkSession, marts: dict[str, DataFrame], summary: DataF
     ]
     section = 3
     for name, n, heading in REPORT_TABLES:
-        table = html_table(marts[name], n, mart_order(name))
-        parts.append(_lines(spark, section, [f"<h2>{html_escape_text(heading)}</h2>", "<table>"]))
-        parts.append(table.select(F.lit(section).alias("section"), (F.col("position") + 2).cast("int")
-                                  .alias("position"), "html"))
-        last = name == REPORT_TABLES[-1][0]
-        parts.append(spark.createDataFrame([(section, n + 3, "</table></body></html>" if last else "</table>")],
-                                           "section int, position int, html string"))
+        rows = [r.html for r in html_table(marts[name], n, mart_order(name)).orderBy("position").collect()]
+        table = rows if rows == [NO_DATA] else ["<table>", *rows, "</table>"]
+        end = ["</body></html>"] if name == REPORT_TABLES[-1][0] else []
+        parts.append(_lines(spark, section, [f"<h2>{html_escape_text(heading)}</h2>", *table, *end]))
         section += 1
     out = parts[0]
     for p in parts[1:]:
@@ -139,20 +134,15 @@ def report_file_name(run_time: dt.datetime) -> str:
 def report_job(spark: SparkSession, lake_base: str, report_dir: str, run_time: dt.datetime) -> DataFrame:
     """Read the stored marts and publish CSV, JSON and one HTML page; returns (artifact, format, rows).
 
-    Works on any session: it reads only what the ETL stored, the marts under
-    ``<lake_base>/analytics`` and, for the true all-time customer count,
-    the landed headers under ``<lake_base>/raw`` when present.
+    Works on any session: it reads only what the ETL stored under
+    ``<lake_base>/analytics``, the marts and the headline figures.
     """
-    marts = {m: spark.read.parquet(lake.zone_path(lake_base, "analytics", m)) for m in MART_NAMES}
-    bundle = report_bundle(spark, marts, report_dir, run_time)
-    headers = lake.zone_path(lake_base, "raw", "order_header")
-    if lake.exists(spark, headers):
-        summary = executive_summary(spark.read.parquet(headers))
-    else:
-        summary = executive_summary_from_yearly(marts["sales_by_year"])
-    page = html_report(spark, marts, summary, run_time)
+    stored = {m: spark.read.parquet(lake.zone_path(lake_base, "analytics", m)) for m in (*MART_NAMES, SUMMARY_NAME)}
+    summary = stored.pop(SUMMARY_NAME)
+    bundle = report_bundle(spark, stored, report_dir, run_time)
+    page = html_report(spark, stored, summary, run_time)
     html_name = report_file_name(run_time)
     write_page(spark, page, f"{report_dir.rstrip('/')}/{html_name}")
-    shown = sum(min(n, marts[m].limit(n).count()) for m, n, _ in REPORT_TABLES)
+    shown = sum(stored[m].limit(n).count() for m, n, _ in REPORT_TABLES)
     html_row = spark.createDataFrame([(html_name, "html", shown)], "artifact string, format string, rows bigint")
     return bundle.select(F.col("output").alias("artifact"), "format", "rows").unionByName(html_row)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.operators import layout, marts, model, quality, segments, sets, windows
+from revlake.operators import baskets, forecast, history, layout, marts, model, quality, segments, sets, windows
 from revlake.plans import etl, reports
 from revlake.plans import incremental as inc
 from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURCE_TABLES
@@ -273,8 +273,7 @@ def raw_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _marts(t: Tables) -> dict[str, DataFrame]:
-    built, _ = etl.build_marts(t.many(SOURCE_TABLES))
-    return built
+    return etl.build_marts(t.many(SOURCE_TABLES))
 
 
 def publish_zones(spark: SparkSession, base: str) -> DataFrame:
@@ -332,8 +331,7 @@ def report_job(spark: SparkSession, base: str) -> DataFrame:
     """Store the marts built from the tables, then publish them from storage."""
     t = Tables(spark, base)
     lake_base = new_run_dir(spark, "lake")
-    for name, df in _marts(t).items():
-        lake_mod.counted_write(df, lake_mod.zone_path(lake_base, "analytics", name))
+    etl.publish_marts(spark, t.many(SOURCE_TABLES), lake_base)
     return reports.report_job(spark, lake_base, new_run_dir(spark, "reports"), REPORT_RUN_TIME)
 
 
@@ -416,8 +414,7 @@ def repartition_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _check(spark: SparkSession, base: str, check: str) -> DataFrame:
-    findings = quality.validate_tables(Tables(spark, base).many(SOURCE_TABLES))
-    return findings.where(F.col("check_name") == check)
+    return quality.validate_tables(Tables(spark, base).many(SOURCE_TABLES), checks=[check])
 
 
 def check_row_count(spark: SparkSession, base: str) -> DataFrame:
@@ -460,3 +457,26 @@ def category_channel_year(spark: SparkSession, base: str) -> DataFrame:
     """Line revenue and lines per year, category and channel."""
     t = Tables(spark, base)
     return marts.category_channel_year(t.order_line, t.order_header, t.product, t.subcategory, t.category)
+
+
+def order_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every known version of each order header with the time it was valid, stored and read back."""
+    t = Tables(spark, base)
+    stored = history.load_history(spark, t.order_header, t.order_header_changes, new_run_dir(spark, "order_history"))
+    return stored.drop("change_id")
+
+
+def late_change_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Header changes made 30 days or more after the order date, and the revenue they moved, per month."""
+    t = Tables(spark, base)
+    return history.late_change_audit(t.order_header, t.order_header_changes)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(Tables(spark, base).order_line)
+
+
+def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly category revenue forecast for the coming year, and blind for the past one."""
+    return forecast.sales_forecast(marts.sales_by_category_month(_fact(Tables(spark, base)), ordered=False))

@@ -59,15 +59,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    """Join condition that treats NULL keys as equal (for NULL years)."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
                      broadcast_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for a given input volume, to pass to ``SparkSession.builder.config``.

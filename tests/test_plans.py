@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from revlake import runs
+from revlake.operators import quality
+from revlake.plans import etl
+from revlake.schema import SOURCE_TABLES
+from revlake.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -55,3 +59,13 @@ def test_upsert_passes_untouched_rows_without_a_shuffle(spark, base):
     t = Tables(spark, base)
     plan = plan_of(sets.upsert_latest(t.order_header, t.order_header_changes, stored_unique=True))
     assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+
+
+def test_published_marts_read_stored_sums_instead_of_joining_again(spark, base):
+    for mart in etl.build_marts(Tables(spark, base).many(SOURCE_TABLES)).values():
+        assert "Join" not in plan_of(mart) and "FileScan" not in plan_of(mart)
+
+
+def test_row_counts_shuffle_no_whole_rows(spark, base):
+    found = quality.validate_tables({"order_header": Tables(spark, base).order_header}, checks=["row_count"])
+    assert "hashpartitioning" not in plan_of(found)
