@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
+    """Place the documents' token ids in training sequences."""
     return packing.packed(docs, runs.tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -4,11 +4,12 @@ Each document is tokenized and cut into full sequences and a rest. The rests
 are dealt at random into groups of bounded size, and each group is packed on
 its own: longest first, each into the first sequence with room for it. A
 tournament tree over the free space finds that sequence in logarithmic time.
+Only lengths take part in that; the ids stay in a stored table and get their
+places by a join.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 
 from revlake.llm.common import stored
 from revlake.llm.tokens import worker_encoder
+from revlake.session import sized_broadcast
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 16_384
 END_ID = 0
+# Three long values per row.
+PLACE_BROADCAST_ROWS = 1_000_000
+# Bytes of ids that a task collects before it passes them on.
+BATCH_BYTES = 4 << 20
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,37 +61,42 @@ def token_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(tokenizer_json)
         end = np.array([END_ID], np.uint32).tobytes()
+        table = lambda rows: pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 ids = encoder.ids(text) + end
-                rows += [(doc_id, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4)
+                rows += [(doc_id, at // 4, len(part) // 4, part, len(ids) // 4)
                          for at in range(0, len(ids), 4 * SEQUENCE_TOKENS) for part in (ids[at:at + 4 * SEQUENCE_TOKENS],)]
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield out.astype({"doc_id": "Int64"})
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield table(rows)
+                    rows, held = [], 0
+            if rows:
+                yield table(rows)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+        cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
 def packed(documents: DataFrame, tokenizer_json: str, seed: int = 11) -> DataFrame:
     """Place every token of ``documents`` in a sequence: one row per piece.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece),
-    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
-    A null text counts as empty and still yields its closing id. Repeated rows
-    and rows without an id are packed like any other; other columns are ignored.
+    ``length``, ``ids`` (unsigned 32-bit integers), ``doc_tokens``,
+    ``sequence_id`` and ``offset``. The ``ids`` of a sequence's pieces, joined in
+    the order of ``offset``, are the training sequence. A null text counts as
+    empty and still yields its closing id. Repeated rows and rows without an id
+    are packed like any other; other columns are ignored.
     """
-    pieces = stored(token_pieces(documents, tokenizer_json), "packing-pieces")
+    pieces = stored(token_pieces(documents, tokenizer_json).withColumn("_piece", F.monotonically_increasing_id()), "packing-pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+        group = group.sort_values("_piece", ignore_index=True)
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), SEQUENCE_TOKENS)
-        group["sequence_id"] = group.pop("_group").to_numpy(np.int64) * 2**32 + bins
-        group["offset"] = offsets
-        return group.astype({"doc_id": "Int64"})
+        return pd.DataFrame({"_piece": group["_piece"], "sequence_id": group["_group"].to_numpy(np.int64) * 2**32 + bins, "offset": offsets})
 
-    return (pieces.withColumn("_group", F.floor(F.rand(seed) * groups).cast("int")).groupBy("_group")
-            .applyInPandas(pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                                 "sequence_id long, offset long"))
+    places = stored(pieces.select("_piece", "length", F.floor(F.rand(seed) * groups).cast("int").alias("_group")).groupBy("_group")
+                    .applyInPandas(pack, "_piece long, sequence_id long, offset long"), "packing-places")
+    return pieces.join(sized_broadcast(places, PLACE_BROADCAST_ROWS), "_piece").drop("_piece")

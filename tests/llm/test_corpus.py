@@ -80,7 +80,7 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
         at = 0
         for piece in got[got.doc_id == row.doc_id].itertuples():
             part = ids[4 * at:4 * (at + piece.length)]
-            assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (at, zlib.crc32(part), len(ids) // 4)
+            assert (piece.start, bytes(piece.ids), piece.doc_tokens) == (at, part, len(ids) // 4)
             at += piece.length
         assert at == len(ids) // 4
     for _, s in got.sort_values("offset").groupby("sequence_id"):
@@ -88,6 +88,12 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
         assert s.length.sum() <= packing.SEQUENCE_TOKENS
 
 
+def test_packed_query_returns_ids_and_their_checksum(spark, data_root):
+    got = runs.packed_sequences(spark, f"{data_root}/sf0.001").toPandas()
+    assert got.ids.map(len).tolist() == (4 * got.length).tolist()
+    assert got.ids.map(zlib.crc32).tolist() == got.ids_crc32.tolist()
+
+
 def test_token_files_give_back_all_ids(docs, tokenizer, scratch_dir):
     files = token_files.write_token_files(docs, tokenizer, f"{scratch_dir}/ids")
     encoder, start = TextEncoder(tokenizer), 0
