@@ -6,7 +6,8 @@ reader groups them by that origin, orders them by segment number, checks the
 total length and removes the chunked transfer framing.
 
 Pages with equal payloads are stored once. The page with the smallest id is a
-``response``; the others are ``revisit`` records that refer to it.
+``response``; the others are ``revisit`` records that refer to it by URL, date
+and page id. Every record has an id of its own, also where a page id repeats.
 """
 
 from __future__ import annotations
@@ -70,15 +71,20 @@ def _record(kind: str, record_id: str, date: str, block: bytes, **fields: str |
     return gzip.compress("\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode("utf-8", "replace") + block + b"\r\n\r\n", 4, mtime=0)
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
+def _uri(url: str | None) -> str | None:
+    return re.sub(r"\s", "%20", url) if url else None
+
+
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, first_url: str | None, date: str) -> Iterator[bytes]:
     """The records of one page: one revisit, or one response with as many continuations as it needs."""
-    own = f"{PAGE_URN}{page_id}" if page_id is not None else f"urn:uuid:{uuid.uuid4()}"
-    common = {"WARC_Target_URI": re.sub(r"\s", "%20", url) if url else None, "WARC_Payload_Digest": f"sha256:{digest}",
+    own = f"{PAGE_URN}{page_id}:{uuid.uuid4()}" if page_id is not None else f"urn:uuid:{uuid.uuid4()}"
+    common = {"WARC_Target_URI": _uri(url), "WARC_Payload_Digest": f"sha256:{digest}",
               "Content_Type": "application/http;msgtype=response"}
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         yield _record("revisit", own, date, status + b"Content-Length: %d\r\n\r\n" % len(payload), **common,
-                      WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", WARC_Refers_To=f"<{PAGE_URN}{refers_to}>")
+                      WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                      WARC_Refers_To_Target_URI=_uri(first_url), WARC_Refers_To_Date=date, Refers_To_Page=refers_to)
         return
     block = status + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[at:at + SEGMENT_BYTES] for at in range(0, len(block), SEGMENT_BYTES)]
@@ -108,7 +114,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _page(urn: str | None) -> int | None:
     urn = (urn or "").strip("<>")
-    return int(urn[len(PAGE_URN):]) if urn.startswith(PAGE_URN) else None
+    return int(urn[len(PAGE_URN):].split(":")[0]) if urn.startswith(PAGE_URN) else None
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
@@ -122,7 +128,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     first = stored(rows.where((F.octet_length("html") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
-                   .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").select("digest", "first"), "warc-shared")
+                   .agg(F.min(F.struct("page_id", "url")).alias("first"), F.max("page_id").alias("last")).where("first.page_id < last")
+                   .select("digest", F.col("first.page_id").alias("first"), F.col("first.url").alias("first_url")), "warc-shared")
     placed = rows.join(sized_broadcast(first), "digest", "left").withColumn(
         "refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first"))).drop("first")
 
@@ -135,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                     names.append(attempt_name("pages", part, ".warc.gz"))
                     out = store.open_output_stream(f"{path}/{names[-1]}", compression=None)
                 page_id, refers_to = (None if v is pd.NA else int(v) for v in (row.page_id, row.refers_to))
-                for record in page_records(page_id, row.url, row.html.encode("utf-8", "replace"), row.digest, refers_to, date):
+                for record in page_records(page_id, row.url, row.html.encode("utf-8", "replace"), row.digest, refers_to, row.first_url, date):
                     out.write(record)
                 if out.tell() > FILE_BYTES:
                     out.close()
@@ -172,7 +179,7 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                                          int(fields["warc-segment-number"]), int(total) if total else None, block, None))
                         elif kind == "revisit":
                             length = int(re.search(rb"(?im)^content-length:\s*(\d+)", block)[1])
-                            rows.append((page, length, digest, kind, _page(fields["warc-refers-to"]), None, None, None, None, None))
+                            rows.append((page, length, digest, kind, int(fields["refers-to-page"]), None, None, None, None, None))
                         elif kind == "response":
                             payload = checked(http_payload(block), digest)
                             rows.append((page, len(payload), digest, kind, None, None, None, None, None, payload if with_payload else None))
@@ -183,7 +190,7 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                 yield table(rows)
 
     def join_segments(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["segment", "page_id"]).sort_values("segment", ignore_index=True)
+        group = group.sort_values("segment", ignore_index=True)
         block = b"".join(group["block"])
         if group["segment"].tolist() != list(range(1, len(group) + 1)) or len(block) != group["total_length"].max():
             raise ValueError(f"record {group['origin'][0]} lacks a segment")

@@ -117,6 +117,19 @@ def test_archives_give_back_all_payloads(spark, scratch_dir):
         assert page_id == 5 or bytes(got[page_id].payload) == payload
 
 
+def test_archives_keep_every_row_of_a_repeated_page(spark, scratch_dir):
+    """Long payloads take several segments; the made-up page 1 was crawled twice unchanged, and page 2 changed in between."""
+    old, new, third = ("<p>" + f"{name} page " * 20_000 for name in ("first", "other", "third"))
+    pages = [(1, old), (1, old), (2, new), (2, third), (3, old), (None, new), (None, new)]
+    df = spark.createDataFrame([(i, "http://a.org", html) for i, html in pages], "page_id long, url string, html string").repartition(3)
+    got = warc.read_archives(warc.write_archives(df, f"{scratch_dir}/warc"), with_payload=True).collect()
+    key = lambda row: (row[0] or 0, *row[1:])
+    assert sorted(((r.page_id, r.payload_digest) for r in got), key=key) == sorted(
+        ((i, hashlib.sha256(html.encode()).hexdigest()) for i, html in pages), key=key)
+    assert [(r.page_id, r.refers_to) for r in got if r.record_type == "revisit"] == [(3, 1)]
+    assert all(hashlib.sha256(r.payload).hexdigest() == r.payload_digest for r in got if r.record_type == "response")
+
+
 def test_url_rules(spark):
     urls = {"http://News.Example.org/es/a?b": ("example.org/es/", "block"), "https://x.org": (None, "allow"), "https://x.org/": ("org/", "allow"),
             "http://a.com/de/1#f": ("com/de/", "block"), "http://notexample.org/en/12": ("org/", "allow"), "no scheme": (None, "allow"), None: (None, "allow")}
