@@ -36,18 +36,22 @@ URL_RULES = (
 )
 
 LONG_TOKENS = 2000
+OTHER_LANGUAGES = "other"
 # Weights of a domain among domains, and of a language within its domain; sources of a language weigh the same.
+# Documents whose language is unknown or not listed share one weight, however many they are.
 MIX_WEIGHTS = {
     ("long",): 0.6, ("short",): 0.4,
-    ("long", "en"): 0.55, ("long", "de"): 0.15, ("long", "fr"): 0.15, ("long", "es"): 0.15,
-    ("short", "en"): 0.55, ("short", "de"): 0.15, ("short", "fr"): 0.15, ("short", "es"): 0.15,
+    ("long", "en"): 0.55, ("long", "de"): 0.15, ("long", "fr"): 0.15, ("long", "es"): 0.15, ("long", OTHER_LANGUAGES): 0.05,
+    ("short", "en"): 0.55, ("short", "de"): 0.15, ("short", "fr"): 0.15, ("short", "es"): 0.15, ("short", OTHER_LANGUAGES): 0.05,
 }
 
 
 def mix_levels() -> dict[str, Column]:
     """The tree that documents are mixed by. Long texts stand in for a domain, which the table lacks."""
     size = mixing.estimated_tokens(F.col("text"))
-    return {"domain": F.when(size >= LONG_TOKENS, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+    listed = sorted({path[1] for path in MIX_WEIGHTS if len(path) > 1})
+    return {"domain": F.when(size >= LONG_TOKENS, "long").otherwise("short"),
+            "lang": F.when(F.col("lang").isin(listed), F.col("lang")).otherwise(OTHER_LANGUAGES), "source": F.col("source")}
 
 
 def tokenizer_file(name: str) -> str:

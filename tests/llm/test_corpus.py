@@ -170,6 +170,17 @@ def test_mixing_keeps_to_budgets(spark):
     assert {r["source"]: r["count"] for r in got} == {"a": 1500, None: 1500}
 
 
+def test_unknown_languages_keep_to_their_share(spark):
+    """A third of the documents have no listed language; all have ten tokens."""
+    langs = ["en"] * 300 + ["de"] * 100 + ["fr"] * 100 + ["es"] * 100 + [None] * 200 + ["it"] * 50 + ["pl"] * 50
+    df = spark.createDataFrame([(i, "x" * 40, lang, "s") for i, lang in enumerate(langs)], "doc_id long, text string, lang string, source string")
+    drawn = [r.lang for r in mixing.mixed(df, runs.mix_levels(), runs.MIX_WEIGHTS).collect()]
+    listed = {lang: drawn.count(lang) for lang in ("en", "de", "fr", "es")}
+    whole = 900 / 1.05
+    assert listed == pytest.approx({"en": 0.55 * whole, "de": 0.15 * whole, "fr": 0.15 * whole, "es": 0.15 * whole}, abs=1.1)
+    assert len(drawn) - sum(listed.values()) == pytest.approx(0.05 * whole, abs=1.1)
+
+
 def test_quality_and_language_on_held_out_rows(spark, data_root):
     base = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
