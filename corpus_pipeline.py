@@ -16,14 +16,19 @@ from revlake.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; keep all if the labels teach it nothing."""
     model = quality.learn(docs, read_table(spark, sf_dir, "labels"))
+    if not model.weights:
+        return docs
     scored = quality.with_quality(docs, model, out="_quality")
     return scored.where(F.col("_quality") >= runs.ACCEPT_QUALITY).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that lie too far from every known language, or have no letter."""
+    """Drop documents that lie too far from every known language, or have no letter.
+
+    If no document names its language, all with a letter are kept.
+    """
     found = language.with_language(docs, language.learn(docs))
     return found.where(~F.col("rejected")).select(docs.columns)
 

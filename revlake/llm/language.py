@@ -115,17 +115,18 @@ def learn(documents: DataFrame, may_learn: Column | None = None, per_language: i
 def with_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` from the whole text.
 
-    ``lang_pred`` is ``und`` when a text is null or has no letter, or when the
-    model knows no language; such texts are rejected with score 0. Existing
-    columns of these names are replaced; other columns and all rows pass through.
+    ``lang_pred`` is ``und`` and ``score`` 0 when a text is null or has no letter,
+    or when the model knows no language. Texts without a letter are rejected; a
+    model that knows no language rejects no other text. Existing columns of these
+    names are replaced; other columns and all rows pass through.
     """
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
             values = texts.tolist()
-            found = [i for i, t in enumerate(values) if model.languages and t and LETTER.search(t)]
-            names, scores, rejected = out["lang_pred"].to_numpy(copy=True), np.zeros(len(out)), np.ones(len(out), bool)
+            rejected = np.array([not (t and LETTER.search(t)) for t in values], bool)
+            found = np.flatnonzero(~rejected).tolist() if model.languages else []
+            names, scores = np.full(len(values), UNKNOWN, dtype=object), np.zeros(len(values))
             for at in range(0, len(found), 256):
                 part = found[at:at + 256]
                 x, band = _vectors([values[i] for i in part], model.idf)
