@@ -106,11 +106,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Documents drawn to the target weights of length, language and source."""
+    """Whole documents drawn to the target weights of length, language and source, with their domain, tokens and epoch."""
     documents = read_table(spark, base, "documents")
     levels = mix_levels()
     return (mixing.mixed(documents, levels, MIX_WEIGHTS)
-            .select("doc_id", levels["domain"].alias("domain"), "lang", "source", mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
+            .select(*documents.columns, levels["domain"].alias("domain"), mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:

@@ -181,6 +181,13 @@ def test_unknown_languages_keep_to_their_share(spark):
     assert len(drawn) - sum(listed.values()) == pytest.approx(0.05 * whole, abs=1.1)
 
 
+def test_mixed_query_returns_whole_documents(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    got = runs.mixed_documents(spark, f"{data_root}/sf0.001")
+    assert got.columns == [*documents.columns, "domain", "tokens", "epoch"]
+    assert got.count() and not got.select(documents.columns).subtract(documents).count()
+
+
 def test_quality_and_language_on_held_out_rows(spark, data_root):
     base = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
