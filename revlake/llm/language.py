@@ -23,7 +23,12 @@ from revlake.llm.common import drop_clashes
 BUCKETS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 600
-REJECT_MARGIN = 0.3
+# Share of the sampled texts whose distance counts as usual; the rest may be junk or mislabelled.
+USUAL_SHARE = 0.99
+# Where the limit lies between the largest usual distance (0) and the largest possible one (1).
+REJECT_MARGIN = 0.6
+# Fewer texts of a length say nothing about that length.
+LEAST_BAND_TEXTS = 20
 UNKNOWN = "und"
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -93,9 +98,10 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
         parts.append(centres)
     centroids = np.concatenate(parts).astype(np.float32)
     distance = 1 - (x @ centroids.T).max(1)
-    # Short texts lie far from every centroid, so each length band has its own limit, never below that of longer texts.
-    seen = np.array([distance[band == b].max(initial=0.0) for b in range(32)])
-    limits = np.maximum.accumulate(seen[::-1])[::-1] + REJECT_MARGIN
+    # Short texts lie far from every centroid, so a length band can have a higher limit than the whole sample.
+    usual = lambda d: np.quantile(d, USUAL_SHARE, method="lower")  # leaves out the largest distance at least
+    seen = np.array([max(usual(distance), usual(distance[band == b]) if (band == b).sum() >= LEAST_BAND_TEXTS else 0.0) for b in range(32)])
+    limits = seen + REJECT_MARGIN * (1 - seen)
     limits[:5] = 2.0  # below 32 trigrams a distance says nothing
     return LanguageModel(tuple(names), idf, centroids, limits)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.llm import fingerprints, language, mixing, near_dedup, neighbours, packing, quality, runs, token_files, url_filter, warc
+from revlake.llm.common import is_held_out
 from revlake.llm.components import connected_components
 from revlake.llm.tokens import TextEncoder, read_tokenizer
 
@@ -198,6 +199,22 @@ def test_quality_and_language_on_held_out_rows(spark, data_root):
     assert right.first()[0] > 0.97
 
 
+def test_foreign_languages_are_rejected_and_clean_texts_stay(spark, data_root):
+    """The Italian and Polish texts are made up for the test, and so is the junk with a wrong language."""
+    foreign = ["La mattina presto il mercato si riempie di gente che cerca verdure fresche, formaggi e pane appena sfornato. I venditori gridano "
+               "i prezzi e scherzano con i clienti abituali, mentre i bambini corrono tra le bancarelle. Verso mezzogiorno la piazza si svuota. ",
+               "Wczesnym rankiem rynek wypełnia się ludźmi, którzy szukają świeżych warzyw, serów i chleba prosto z pieca. Sprzedawcy wykrzykują "
+               "ceny i żartują ze stałymi klientami, a dzieci biegają między straganami. Około południa plac pustoszeje. "]
+    known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang").toPandas()
+    held = known.doc_id.map(is_held_out)
+    junk = ["zqxj wvkq " * n for n in (10, 50, 200, 1000)]
+    model = language.fit([*known.text[~held], *junk], [*known.lang[~held], *["en"] * len(junk)])
+    rows = [("foreign", (text * 10)[:n]) for text in foreign for n in (120, 250, 400, 1600)] + [("clean", t) for t in known.text[held]]
+    got = language.with_language(spark.createDataFrame(rows, "kind string, text string"), model).toPandas()
+    assert got.rejected[got.kind == "foreign"].all()
+    assert got.rejected[got.kind == "clean"].mean() < 0.01
+
+
 def test_models_without_examples(docs):
     scored = quality.with_quality(docs, quality.fit([], [])).collect()
     assert {r.score for r in scored if r.text} == {0.5} and {r.score for r in scored if not r.text} == {0.0}
