@@ -66,7 +66,7 @@ def _dictionary(texts: list[str], seen: Counter) -> bytes:
     samples = []
     for text in texts:
         own = "\n".join(line for line in dict.fromkeys(text.split("\n")) if seen[line] == 1)
-        samples += [b for b in _blocks(own) if len(b) > 8][:4]
+        samples += [b for b in _blocks(own) if len(b) > 8]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 4)
     try:
         return zstandard.train_dictionary(max(size, 1024), samples).as_bytes()

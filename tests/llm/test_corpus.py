@@ -215,6 +215,20 @@ def test_foreign_languages_are_rejected_and_clean_texts_stay(spark, data_root):
     assert got.rejected[got.kind == "clean"].mean() < 0.01
 
 
+def test_quality_is_learned_from_the_end_of_long_texts():
+    """Made-up texts that differ in quality only after their first 10,000 characters."""
+    good, bad = words(31, 60), words(32, 60)
+
+    def text(seed: int, marks: list[str]) -> str:
+        pick = random.Random(seed)
+        return " ".join(words(seed, 2500))[:10_000] + "\n" + " ".join(pick.choice(marks) for _ in range(1500))
+
+    model = quality.fit([text(100 + i, (bad, good)[i % 2]) for i in range(80)], [i % 2 for i in range(80)])
+    sizes = quality._Sizes(model.good, model.bad)
+    right = [(np.dot(sizes.features(text(500 + i, (bad, good)[i % 2])), model.weights) > 0) == bool(i % 2) for i in range(30)]
+    assert all(right)
+
+
 def test_models_without_examples(docs):
     scored = quality.with_quality(docs, quality.fit([], [])).collect()
     assert {r.score for r in scored if r.text} == {0.5} and {r.score for r in scored if not r.text} == {0.0}
