@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from revlake.llm import (
     fingerprints,
     language,
+    lexical_search,
+    line_dedup,
     mixing,
     near_dedup,
     neighbours,
@@ -122,3 +124,14 @@ def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     """Each page's URL judged by host and path rules."""
     return url_filter.judged(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines each document loses because other documents repeat them, and a digest of the rest."""
+    kept = line_dedup.without_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
