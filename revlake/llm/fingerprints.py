@@ -64,9 +64,14 @@ def distinct_shingles(a: Column, k: int = HASHES) -> Column:
 
 
 def containment(a: Column, b: Column, k: int = HASHES) -> Column:
-    """Estimated share of the first text's shingles that the second one has; 1 for a text without words."""
-    shared = resemblance(a, b, k) * distinct_shingles(merged(a, b, k), k)
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.least(shared / distinct_shingles(a, k), F.lit(1.0)))
+    """Estimated share of the first text's shingles that the second one has; 1 for a first text without words.
+
+    Only the first text's hashes up to the second one's largest can be judged.
+    If there are none, the share is unknown and null.
+    """
+    reach = F.when(F.size(b) < k, F.lit(2**63 - 1)).otherwise(F.element_at(b, -1))
+    judged = F.filter(a, lambda h: h <= reach)
+    return F.when(F.size(a) == 0, 1.0).when(F.size(judged) > 0, F.size(F.array_intersect(judged, b)) / F.size(judged))
 
 
 def as_text(a: Column) -> Column:

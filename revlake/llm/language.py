@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.common import drop_clashes
+from revlake.llm.common import drop_clashes, stored
+from revlake.session import sized_broadcast
 
 BUCKETS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 600
+# Texts to learn from in all. With more languages than this allows in full, each gives fewer.
+SAMPLE_TEXTS = 30_000
 # Share of the sampled texts whose distance counts as usual; the rest may be junk or mislabelled.
 USUAL_SHARE = 0.99
 # Where the limit lies between the largest usual distance (0) and the largest possible one (1).
@@ -31,11 +34,15 @@ REJECT_MARGIN = 0.6
 LEAST_BAND_TEXTS = 20
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]+")  # and number signs such as a half
 # ASCII letters stay, every other ASCII byte becomes a space; bytes above 127 belong to letters of other alphabets.
 _FOLD = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and any(c.isalpha() for part in _LETTERS.finditer(text) for c in part.group())
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``languages[i]`` is the language of ``centroids[i]``; ``limits[b]`` the largest distance kept in length band b."""
@@ -83,7 +90,7 @@ def _spherical_kmeans(x: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """Learn centroids from texts of known language; texts without a letter are ignored."""
-    rows = sorted((lang, t) for t, lang in zip(texts, languages) if t and lang is not None and LETTER.search(t))
+    rows = sorted((lang, t) for t, lang in zip(texts, languages) if lang is not None and has_letter(t))
     if not rows:
         return LanguageModel((), np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), np.full(32, 2.0))
     known = np.array([lang for lang, _ in rows], dtype=object)
@@ -107,14 +114,19 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def learn(documents: DataFrame, may_learn: Column | None = None, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language, chosen by a hash of their id."""
-    known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    """Fit on about ``per_language`` documents of each language, or all if it has fewer, chosen by a hash of their id.
+
+    Every language of ``documents`` is learned. If there are very many, the sample
+    of each shrinks to keep to ``SAMPLE_TEXTS`` in all, but not below one document.
+    """
+    known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
     if may_learn is not None:
         known = known.where(may_learn)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (known.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= per_language).select("doc_id").distinct())
-    rows = known.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id").where(F.length("text") > 0).collect()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"), F.min(place).alias("_first")), "language-sizes")
+    share = max(1, min(per_language, SAMPLE_TEXTS // max(1, sizes.count())))
+    picked = (F.col("_rows") <= share) | (place < F.lit(float(share << 40)) / F.col("_rows")) | (place == F.col("_first"))
+    rows = known.select("doc_id", "lang", "text").join(sized_broadcast(sizes), "lang").where(picked).select("lang", "text").collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -130,7 +142,7 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             values = texts.tolist()
-            rejected = np.array([not (t and LETTER.search(t)) for t in values], bool)
+            rejected = np.array([not has_letter(t) for t in values], bool)
             found = np.flatnonzero(~rejected).tolist() if model.languages else []
             names, scores = np.full(len(values), UNKNOWN, dtype=object), np.zeros(len(values))
             for at in range(0, len(found), 256):

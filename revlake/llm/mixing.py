@@ -9,6 +9,7 @@ that a seed fixes.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,6 @@ from revlake.llm.common import drop_clashes, stored
 MOST_LEAVES = 200_000
 BINS = 4096
 BYTES_PER_TOKEN = 4
-_SEPARATOR = "\x1f"
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -68,22 +68,25 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[t
     """``documents`` drawn to the target weights, with ``epoch`` (from 0) added.
 
     ``levels`` names the tree's levels from the root, each with its expression; a
-    null forms a group of its own. ``budget`` defaults to all tokens of
-    ``documents``; ``tokens`` counts those of a row, by default from its ``text``. No leaf is read more than ``epochs`` times or gives
+    null forms a group of its own, ``None`` in a path of ``weights``. ``budget``
+    defaults to all tokens of ``documents``; ``tokens`` counts those of a row, by
+    default from its ``text``. No leaf is read more than ``epochs`` times or gives
     more than its budget. Documents without tokens cost nothing and come with
     each whole epoch. Repeated rows share their fate. An existing ``epoch``
-    column is replaced.
+    column is replaced; all others pass through under any name. An empty table
+    gives an empty table.
     """
-    path = F.concat_ws(_SEPARATOR, *[F.coalesce(c.cast("string"), F.lit("\x00")) for c in levels.values()])
+    path = F.to_json(F.array(*[c.cast("string") for c in levels.values()]))
     size = estimated_tokens(F.col("text")) if tokens is None else tokens
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
     narrow = stored(documents.select("doc_id", path.alias("leaf"), draw.alias("draw"), size.alias("tokens")), "mix-sizes")
-    leaves = {tuple(r["leaf"].split(_SEPARATOR)): r["tokens"]
-              for r in narrow.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()}
+    sums = narrow.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()
+    named = {tuple(json.loads(r["leaf"])): r["leaf"] for r in sums}
+    leaves = {tuple(json.loads(r["leaf"])): r["tokens"] for r in sums}
     if len(leaves) > MOST_LEAVES:
         raise ValueError(f"the source tree has more than {MOST_LEAVES} leaves")
     shares = leaf_budgets(leaves, weights, sum(leaves.values()) if budget is None else budget, epochs)
-    plan = [(_SEPARATOR.join(leaf), *(divmod(int(shares[leaf] + 0.5), tokens) if tokens else (epochs, 0))) for leaf, tokens in leaves.items()]
+    plan = [(named[leaf], *(divmod(int(shares[leaf] + 0.5), tokens) if tokens else (epochs, 0))) for leaf, tokens in leaves.items()]
     spark = documents.sparkSession
     budgets = F.broadcast(spark.createDataFrame(plan, "leaf string, whole long, rest long"))
 
@@ -100,10 +103,11 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[t
     stop = stored(binned.join(F.broadcast(stored(cut, "mix-cuts")), ["leaf", "bin"])
                   .withColumn("sum", F.col("before") + F.sum("tokens").over(upto)).where("sum > rest")
                   .groupBy("leaf").agg(F.min("draw").alias("stop")), "mix-stops")
-    taken = F.col("whole") + F.when(F.col("_draw") < F.col("stop"), 1).otherwise(0)
-    return (drop_clashes(documents, "epoch").withColumn("_leaf", path).withColumn("_draw", draw)
-            .join(budgets.withColumnRenamed("leaf", "_leaf"), "_leaf")
-            .join(F.broadcast(stop.withColumnRenamed("leaf", "_leaf")), "_leaf", "left")
-            .withColumn("_taken", taken.cast("int")).where("_taken > 0")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)))
-            .drop("_leaf", "_draw", "_taken", "whole", "rest", "stop"))
+    taken = (F.col("whole") + F.when(F.col("draw") < F.col("stop"), 1).otherwise(0)).cast("int")
+    # Inside a struct, the documents' columns can't clash with those of the plan.
+    rows = drop_clashes(documents.withColumns({"_leaf": path, "_draw": draw}), "epoch")
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("_leaf", "_draw")]
+    return (rows.select(F.struct(*kept).alias("row"), F.col("_leaf").alias("leaf"), F.col("_draw").alias("draw"))
+            .join(budgets, "leaf").join(F.broadcast(stop), "leaf", "left")
+            .withColumn("taken", taken).where("taken > 0")
+            .select("row.*", F.explode(F.sequence(F.lit(0), F.col("taken") - 1)).alias("epoch")))

@@ -208,6 +208,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, all columns kept."""
-    dropped = stored(near_duplicates(documents).where("not kept").select("doc_id").distinct(), "dedup-dropped")
-    return documents.join(sized_broadcast(dropped, ID_BROADCAST_ROWS), "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each group of near duplicates, all columns kept.
+
+    Rows are judged by their own text, so a repeated or missing ``doc_id`` costs no
+    unique text, and of equal rows one stays. A hash of id and text decides which
+    row of a group that is. Null, empty and blank texts all stay.
+    """
+    row = F.xxhash64("doc_id", "text")
+    judged = stored(near_duplicates(documents.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+                    .groupBy("doc_id", "kept").agg(F.count(F.lit(1)).alias("rows")).withColumnRenamed("doc_id", "_row"), "dedup-judged")
+    dropped, repeated = judged.where("not kept").select("_row"), judged.where("kept and rows > 1").select("_row")
+    rest = documents.withColumn("_row", row).join(sized_broadcast(dropped, ID_BROADCAST_ROWS), "_row", "left_anti")
+    again = sized_broadcast(repeated, ID_BROADCAST_ROWS)
+    once = rest.join(again, "_row", "left_semi").dropDuplicates(["_row"])
+    return rest.join(again, "_row", "left_anti").unionByName(once).drop("_row")

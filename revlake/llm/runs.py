@@ -86,7 +86,7 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token ids placed in training sequences of 1024, with a checksum of each piece."""
     pieces = packing.packed(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def token_id_files(spark: SparkSession, base: str) -> DataFrame:

@@ -2,17 +2,26 @@
 
 A tokenizers file is applied word by word: a single space between two words
 always separates tokens, so the ids of a text are those of its words in order.
-Frequent words are looked up instead of encoded again.
+Frequent words are looked up instead of encoded again. A new word of plain Latin
+letters goes straight to the tokenizer's model, which takes a third of the time.
 """
 
 from __future__ import annotations
 
 import sys
 from array import array
+from collections.abc import Callable
 from types import ModuleType
+from typing import TYPE_CHECKING
 
-# Words kept per worker process, about 180 bytes each.
-CACHED_WORDS = 1_200_000
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+# Words of one generation, about 180 bytes each; a cache holds two. Words at the start of a line are fewer.
+CACHED_WORDS = 400_000
+CACHED_STARTS = 50_000
+# Letters that every step of a tokenizer changes one by one. The next one, a capital I with a dot, becomes two characters.
+LETTERS = [chr(c) for c in range(0x130) if chr(c).isalpha()]
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -21,21 +30,40 @@ class _Unsplittable(Exception):
 
 
 class _Words(dict):
-    """Ids of words as bytes of unsigned 32-bit integers; a missing word is encoded and kept."""
+    """Ids of words as bytes of unsigned 32-bit integers; a missing word is encoded and kept.
+
+    A full cache becomes the older generation. Words met again move back, the
+    others are forgotten when the next generation is full.
+    """
 
-    def __init__(self, encode, before: str, heads: _Words | None = None):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], bytes], before: str, heads: _Words | None = None):
         super().__init__()
+        self.most = CACHED_WORDS if heads is not None else CACHED_STARTS
         self.encode, self.before, self.heads = encode, before, heads if heads is not None else self
         self.line_end = encode("\n")
+        self.older: dict[str, bytes] = {}
+        self.model, self.letters, self.lead = tokenizer.model, {}, ""
+        prepared = lambda text: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text))
+        if tokenizer.pre_tokenizer:
+            self.letters = {ord(c): prepared(c) for c in LETTERS}
+            self.lead = prepared(before + "a").removesuffix(self.letters[ord("a")])
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Unsplittable
-        if "\n" in word:  # two words around a line end are rarely met again as a pair
-            return self._lines(word)
-        if len(self) >= CACHED_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            if self.letters and word.isalpha() and max(word) <= LETTERS[-1]:
+                ids = array("I", [t.id for t in self.model.tokenize(self.lead + word.translate(self.letters))]).tobytes()
+            elif not word or word[0].isspace() or word[-1].isspace():
+                raise _Unsplittable
+            elif "\n" in word:  # two words around a line end are rarely met again as a pair
+                return self._lines(word)
+            else:
+                ids = self._parts(word)
+        if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        self[word] = ids = self._parts(word)
+        self[word] = ids
         return ids
 
     def _lines(self, word: str) -> bytes:
@@ -59,8 +87,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.heads = _Words(self.whole, "")
-        self.words = _Words(self.whole, " ", self.heads)
+        self.heads = _Words(self.tokenizer, self.whole, "")
+        self.words = _Words(self.tokenizer, self.whole, " ", self.heads)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
