@@ -55,6 +55,23 @@ def orders_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
     return history.where((F.col("modified_at") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
+def order_lines_as_of(order_line: DataFrame, headers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order line with its header as it stood when the line was last changed.
+
+    Copies of a line count once. A header version stamped at exactly the line's
+    time is the one that counts. The header's columns are NULL where no version is
+    known that early, or the order is unknown.
+    """
+    version = ["customer_id", "order_date", "status", "total_due"]
+    lines = order_line.select("line_id", "order_id", "product_id", "line_total", F.col("modified_at").alias("line_modified_at")).distinct()
+    valid = with_validity(order_versions(headers, changes)).select(
+        F.col("order_id").alias("_order"), *version, F.col("modified_at").alias("header_modified_at"), "valid_to")
+    at = F.col("line_modified_at")
+    # Versions of an order don't overlap, so a line meets one at most.
+    met = (F.col("order_id") == F.col("_order")) & (F.col("header_modified_at") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return lines.join(valid, met, "left").select(*lines.columns, *version, "header_modified_at")
+
+
 def late_change_audit(headers: DataFrame, changes: DataFrame, days: int = 30) -> DataFrame:
     """Versions stamped at least ``days`` days after their order date, per month of change.
 
@@ -85,6 +102,13 @@ ORDER_HISTORY_SQL = _VERSIONS_SQL + """
 SELECT * EXCLUDE (change_id), lead(modified_at) OVER (PARTITION BY order_id ORDER BY modified_at) AS valid_to FROM v
 """
 
+ORDER_LINES_AS_OF_SQL = _VERSIONS_SQL + """
+, l AS (SELECT DISTINCT line_id, order_id, product_id, line_total, modified_at FROM order_line)
+SELECT l.line_id, l.order_id, l.product_id, l.line_total, l.modified_at AS line_modified_at,
+       v.customer_id, v.order_date, v.status, v.total_due, v.modified_at AS header_modified_at
+FROM l ASOF LEFT JOIN v ON l.order_id = v.order_id AND l.modified_at >= v.modified_at
+"""
+
 LATE_CHANGE_AUDIT_SQL = _VERSIONS_SQL + """
 , w AS (SELECT *, lag(total_due) OVER (PARTITION BY order_id ORDER BY modified_at) AS before FROM v)
 SELECT CAST(year(modified_at) AS INTEGER) AS year, CAST(month(modified_at) AS INTEGER) AS month,

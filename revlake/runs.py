@@ -12,7 +12,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.operators import baskets, forecast, history, layout, marts, model, quality, segments, sets, windows
+from revlake.operators import (
+    baskets,
+    forecast,
+    history,
+    layout,
+    marts,
+    model,
+    percentiles,
+    quality,
+    retention,
+    segments,
+    sets,
+    snapshots,
+    windows,
+)
 from revlake.plans import etl, reports
 from revlake.plans import incremental as inc
 from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURCE_TABLES
@@ -480,3 +494,26 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Monthly category revenue forecast for the coming year, and blind for the past one."""
     return forecast.sales_forecast(marts.sales_by_category_month(_fact(Tables(spark, base)), ordered=False))
+
+
+def order_lines_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each order line with its header as it stood when the line was last changed."""
+    t = Tables(spark, base)
+    return history.order_lines_as_of(t.order_line, t.order_header, t.order_header_changes)
+
+
+def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that an incremental load added or changed, with the columns that changed."""
+    t = Tables(spark, base)
+    loaded = inc.incremental_load(spark, t.order_header, t.order_header_changes, new_run_dir(spark, "snapshots"))
+    return snapshots.snapshot_diff(t.order_header, loaded.snapshot, "order_id")
+
+
+def time_to_next_order(spark: SparkSession, base: str) -> DataFrame:
+    """How long customers take to order again."""
+    return retention.time_to_next_order(Tables(spark, base).order_header)
+
+
+def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and high order values per month and year, from stored monthly summaries."""
+    return percentiles.order_value_percentiles(spark, Tables(spark, base).order_header, new_run_dir(spark, "month_summaries"))
