@@ -74,6 +74,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
                     rows, held = [], 0
             if rows:
                 yield table(rows)
+        encoder.forget()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")

@@ -122,6 +122,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, folder: str) ->
                     out.write(frame)
                     sizes.append(len(frame))
                     tokens.append(len(ids) // 4)
+            encoder.forget()
             ends = np.cumsum(sizes, dtype=np.int64)
             index = pa.table({"doc_id": pa.chunked_array(doc_ids, pa.int64()), "offset": ends - np.array(sizes, np.int64),
                               "bytes": pa.array(sizes, pa.int64()), "n_tokens": pa.array(tokens, pa.int64())})

@@ -90,6 +90,12 @@ class TextEncoder:
         self.heads = _Words(self.tokenizer, self.whole, "")
         self.words = _Words(self.tokenizer, self.whole, " ", self.heads)
 
+    def forget(self) -> None:
+        """Free the cached words. An idle worker keeps its memory, while other stages need it."""
+        for words in (self.heads, self.words):
+            words.clear()
+            words.older = {}
+
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
