@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+import tempfile
 from decimal import Decimal as D
 
 import pytest
@@ -35,6 +37,19 @@ def changes(spark):
     ], CHANGE)
 
 
+@pytest.fixture(scope="module")
+def first_day(spark, tables):
+    base = tempfile.mkdtemp(prefix="revlake-lake-")
+    refresh.fill_lake(spark, tables, base)
+    return base
+
+
+@pytest.fixture()
+def filled(first_day, scratch_dir):
+    """A lake of its own for each test, as it was filled on the first day."""
+    return shutil.copytree(first_day, f"{scratch_dir}/lake")
+
+
 def same(a, b) -> bool:
     a = a.select(b.columns)
     return not a.exceptAll(b).count() and not b.exceptAll(a).count()
@@ -57,28 +72,26 @@ RESTATED = [
 ]
 
 
-def test_refresh_restates_only_touched_months(spark, tables, changes, scratch_dir):
-    refresh.fill_lake(spark, tables, scratch_dir)
-    untouched = f"{scratch_dir}/processed/sales_fact/year=2020/month=12"
+def test_refresh_restates_only_touched_months(spark, tables, changes, filled):
+    untouched = f"{filled}/processed/sales_fact/year=2020/month=12"
     files = sorted(os.listdir(untouched))
-    assert [tuple(r) for r in refresh.refresh_job(spark, scratch_dir, changes, tables).collect()] == RESTATED
+    assert [tuple(r) for r in refresh.refresh_job(spark, filled, changes, tables).collect()] == RESTATED
     assert sorted(os.listdir(untouched)) == files
-    assert_lake_is_whole(spark, scratch_dir, tables, refresh.RevenueLake(spark, scratch_dir).snapshot(2))
-    assert refresh.refresh_job(spark, scratch_dir, changes, tables).count() == 0
+    assert_lake_is_whole(spark, filled, tables, refresh.RevenueLake(spark, filled).snapshot(2))
+    assert refresh.refresh_job(spark, filled, changes, tables).count() == 0
 
 
 @pytest.mark.parametrize("step", ["_restated", "replace_months", "store_marts", "finish"])
-def test_refresh_continues_after_a_stop(spark, tables, changes, scratch_dir, monkeypatch, step):
-    refresh.fill_lake(spark, tables, scratch_dir)
+def test_refresh_continues_after_a_stop(spark, tables, changes, filled, monkeypatch, step):
 
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh if hasattr(refresh, step) else refresh.RevenueLake, step, stop)
-        refresh.refresh_job(spark, scratch_dir, changes, tables)
-    assert [tuple(r) for r in refresh.refresh_job(spark, scratch_dir, changes, tables).collect()] == RESTATED
-    assert_lake_is_whole(spark, scratch_dir, tables, refresh.RevenueLake(spark, scratch_dir).snapshot(2))
+        refresh.refresh_job(spark, filled, changes, tables)
+    assert [tuple(r) for r in refresh.refresh_job(spark, filled, changes, tables).collect()] == RESTATED
+    assert_lake_is_whole(spark, filled, tables, refresh.RevenueLake(spark, filled).snapshot(2))
 
 
 @pytest.fixture()
