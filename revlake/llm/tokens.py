@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from array import array
 from collections.abc import Callable
+from itertools import islice
 from types import ModuleType
 from typing import TYPE_CHECKING
 
@@ -20,6 +21,8 @@ if TYPE_CHECKING:
 # Words of one generation, about 180 bytes each; a cache holds two. Words at the start of a line are fewer.
 CACHED_WORDS = 400_000
 CACHED_STARTS = 50_000
+# Words that stay between tasks.
+KEPT_WORDS = 150_000
 # Letters that every step of a tokenizer changes one by one. The next one, a capital I with a dot, becomes two characters.
 LETTERS = [chr(c) for c in range(0x130) if chr(c).isalpha()]
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -91,10 +94,15 @@ class TextEncoder:
         self.words = _Words(self.tokenizer, self.whole, " ", self.heads)
 
     def forget(self) -> None:
-        """Free the cached words. An idle worker keeps its memory, while other stages need it."""
+        """Free most cached words: an idle worker keeps its memory, while other stages need it.
+
+        The words met first stay, since most frequent words are among them.
+        """
         for words in (self.heads, self.words):
+            first = list(islice(words.items(), KEPT_WORDS))
             words.clear()
             words.older = {}
+            words.update(first)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
