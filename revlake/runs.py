@@ -19,15 +19,17 @@ from revlake.operators import (
     layout,
     marts,
     model,
+    names,
     percentiles,
     quality,
+    recommend,
     retention,
     segments,
     sets,
     snapshots,
     windows,
 )
-from revlake.plans import etl, reports
+from revlake.plans import etl, processed, reports
 from revlake.plans import incremental as inc
 from revlake.schema import ORDER_HEADER, ORDER_HEADER_CHANGES, ORDER_LINE, SOURCE_TABLES
 from revlake.session import new_run_dir
@@ -517,3 +519,19 @@ def time_to_next_order(spark: SparkSession, base: str) -> DataFrame:
 def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and high order values per month and year, from stored monthly summaries."""
     return percentiles.order_value_percentiles(spark, Tables(spark, base).order_header, new_run_dir(spark, "month_summaries"))
+
+
+def product_name_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose names are one name spelt differently."""
+    return names.product_name_groups(Tables(spark, base).product)
+
+
+def processed_zone_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clean copies of the source tables in a fresh lake, with orphan order lines held back; rows per table."""
+    return processed.processed_zone_job(spark, Tables(spark, base).many(SOURCE_TABLES), new_run_dir(spark, "lake"))
+
+
+def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """The ten products that each customer is most likely to buy next."""
+    t = Tables(spark, base)
+    return recommend.product_recommendations(t.order_header, t.order_line, t.product)

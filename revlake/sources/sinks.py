@@ -151,15 +151,35 @@ def bucketed_table(df: DataFrame, table: str, buckets: int = 10, by: str = "cust
     Grouping or joining the table on ``by`` needs no shuffle of it. With
     ``path`` the table's files live there (an external table), so a new
     location per load never collides with files an earlier application
-    left in the warehouse folder.
+    left in the warehouse folder, and :func:`open_bucketed_table` can name
+    them in a later application. Rows are dealt by bucket first, so that a
+    task writes one bucket's files and not some of every bucket; a bucket
+    with a hot key is split among tasks.
     """
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(sort_by)
+    writer = (df.hint("rebalance", buckets, by).write.mode("overwrite").format("parquet")
+              .bucketBy(buckets, by).sortBy(sort_by))
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
 
 
+def open_bucketed_table(spark: SparkSession, table: str, path: str, buckets: int = 10, by: str = "customer_id",
+                        sort_by: str = "order_date") -> DataFrame:
+    """Name the files that :func:`bucketed_table` stored under ``path``, in an application whose catalog lacks the table.
+
+    The layout must be the one they were stored with. No data is read or
+    written, and reads by name again need no shuffle on ``by``. A table that
+    the catalog already has is returned as it is.
+    """
+    if not spark.catalog.tableExists(table):
+        quoted = lambda name: "`" + name.replace("`", "``") + "`"
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({quoted(by)}) "
+                  f"SORTED BY ({quoted(sort_by)}) INTO {int(buckets)} BUCKETS LOCATION :path", args={"path": path})
+    return spark.table(table)
+
+
 # Read-back checks: an export read back equals its table.
 CSV_EXPORT_SQL = "SELECT * FROM product"
 JSON_EXPORT_SQL = "SELECT * FROM order_header_changes"

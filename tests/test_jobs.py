@@ -93,6 +93,20 @@ def test_verified_write_reports_counts(spark, sources, scratch_dir):
     assert row.ok and row.rows_written == row.rows_read_back == sources["order_line"].count()
 
 
+def test_bucketed_files_are_named_again_in_a_later_application(spark, sources, scratch_dir):
+    path = f"{scratch_dir}/kept"
+    sinks.bucketed_table(sources["order_header"], "orders_of_the_day_before", path=path)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert len(files) <= 10
+    spark.sql("DROP TABLE orders_of_the_day_before")  # an external table's files stay, as when its application ends
+    later = sinks.open_bucketed_table(spark, "orders_opened_later", path)
+    assert not later.exceptAll(sources["order_header"]).count() and later.count() == sources["order_header"].count()
+    grouped = spark.table("orders_opened_later").groupBy("customer_id").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert dict(grouped.collect()) == dict(sources["order_header"].groupBy("customer_id").count().collect())
+    assert sinks.open_bucketed_table(spark, "orders_opened_later", path).count() == later.count()
+
+
 def test_bucketed_table_groups_without_a_shuffle(spark, sources, scratch_dir):
     table = sinks.bucketed_table(sources["order_header"], "orders_bucketed_test", path=f"{scratch_dir}/t1")
     again = sinks.bucketed_table(sources["order_header"], "orders_bucketed_test", path=f"{scratch_dir}/t2")
