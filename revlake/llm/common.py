@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: stored intermediate tables, held-out rows, bounded samples."""
+"""Shared steps of the corpus operators: held-out rows, bounded samples."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import new_run_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work root and read it back.
-
-    The written table cuts the lineage: when an executor is lost, later steps
-    reread it instead of repeating the work. Its known size also lets Spark
-    choose joins by size. The folder stays, because the caller may read the
-    result at any later time.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def held_out(doc_id: str | Column) -> Column:
     """True for the quarter of the documents that models never learn from."""
