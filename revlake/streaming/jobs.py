@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from revlake.functions.columns import month_of, year_of
 from revlake.operators.model import FACT_COLUMNS, product_hierarchy
 from revlake.operators.sets import upsert_latest
-from revlake.sources import lake
+from revlake.sources import lake, parted
 from revlake.session import sized_broadcast
 
 
@@ -108,43 +108,52 @@ def change_feed_stream_upsert(spark: SparkSession, initial: DataFrame, changes:
                               checkpoint: str, available_now: bool = True) -> DataFrame:
     """Keep a latest-state table of order headers current from a change stream.
 
-    Version 0 is the initial table (exact copies once). Each micro-batch
-    merges its changes into the latest version and writes the next one: per
-    order the greatest ``modified_at`` wins, then the greatest change id, with
-    stored initial rows (no change id) losing ties. Only the orders a batch
-    touches are merged; the rest of the state is copied through without a
-    shuffle. The winner does not depend on how changes are split into batches
-    or ordered, and replays change nothing. A batch re-run after a crash finds
-    its version committed and skips it; a new checkpoint over kept state
-    continues after the latest version. Of the versions this run writes, the
-    latest two stay. Returns the latest state with the header columns.
+    Version 0 is the initial table (exact copies once), stored in parts by a
+    hash of the order id. Each micro-batch merges its changes into the parts
+    they fall into and commits the next version; all other parts keep their
+    files. Per order the greatest ``modified_at`` wins, then the greatest
+    change id, with stored initial rows (no change id) losing ties. The winner
+    does not depend on how changes are split into batches or ordered, and
+    replays change nothing. A batch re-run after a crash finds its version
+    committed and skips it; a new checkpoint over kept state continues after
+    the latest version. Of the versions this run writes, the latest two stay.
+    Returns the latest state with the header columns.
     """
     columns = initial.columns
-    if not lake.committed_versions(spark, state_root):
-        (initial.distinct().withColumn(STATE_EXTRA, F.lit(None).cast("bigint"))
-         .write.mode("overwrite").parquet(lake.version_path(state_root, 0)))
+    seeded = initial.withColumn(STATE_EXTRA, F.lit(None).cast("bigint"))
+    manifests = parted.manifest_root(state_root)
+    if not lake.committed_versions(spark, manifests):
+        parts = parted.parts_for(initial.count())
+        parted.write_parts(seeded.distinct(), state_root, "order_id", 0, dict.fromkeys(range(parts)))
 
-    first = lake.first_version(spark, state_root, checkpoint)
+    first = lake.first_version(spark, manifests, checkpoint)
     written: list[int] = []
+    replaced: list[str] = []  # written here, and of use only to readers of the version before the latest
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = first + batch_id
-        versions = lake.committed_versions(spark, state_root)
+        versions = lake.committed_versions(spark, manifests)
         if target in versions:
             return
-        current = spark.read.parquet(lake.version_path(state_root, max(v for v in versions if v < target)))
+        before = parted.read_manifest(spark, state_root, max(v for v in versions if v < target))
         batch.persist()
         try:
+            touched = [r[0] for r in batch.select(parted.part_of("order_id", len(before))).distinct().collect()]
+            current = parted.read_parts(spark, state_root, before, seeded.schema, touched)
             merged = upsert_latest(current, batch, "order_id", stored_unique=True, version_col=STATE_EXTRA)
-            merged.write.mode("overwrite").parquet(lake.version_path(state_root, target))
+            after = parted.write_parts(merged, state_root, "order_id", target, before)
         finally:
             batch.unpersist()
+        for path in replaced:
+            lake.remove_dir(spark, path)
+        replaced[:] = [parted.part_path(state_root, p, v) for p, v in before.items() if v in written and after[p] != v]
         written.append(target)
         if len(written) > 2:
-            lake.remove_dir(spark, lake.version_path(state_root, written.pop(0)))
+            lake.remove_dir(spark, lake.version_path(manifests, written[-3]))
 
     _run(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
-    return spark.read.parquet(lake.latest_version_path(spark, state_root)).select(*columns)
+    latest = parted.read_manifest(spark, state_root, lake.committed_versions(spark, manifests)[-1])
+    return parted.read_parts(spark, state_root, latest, seeded.schema).select(*columns)
 
 
 # DuckDB statements of the final results, used as independent checks.
