@@ -6,19 +6,13 @@ estimate how much two texts share. Everything here is a column expression.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import sized_broadcast
+from revlake.llm.common import drop_clashes
 
 SHINGLE_WORDS = 5
 HASHES = 128
-# Neighbours in document order are found in runs of about so many documents.
-RUN_DOCUMENTS = 1000
-RANGES = 64
 
 _SPACE = " \t\n\x0b\f\r"
 
@@ -79,60 +73,17 @@ def as_text(a: Column) -> Column:
     return F.base64(F.unhex(F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
 
 
-def _runs(documents: DataFrame) -> Column:
-    """A number for each stretch of ascending ids, with about ``RUN_DOCUMENTS`` documents, whatever the gaps."""
-    ids = documents.select("doc_id")
-    cuts = [i / RANGES for i in range(RANGES + 1)]
-    total, points = ids.agg(F.count("doc_id"), F.percentile_approx("doc_id", cuts)).first()
-    if not points:
-        return F.lit(0).cast("long")
-    inner = points[1:-1]
-    place = reduce(add, [(F.col("doc_id") >= p).cast("int") for p in inner])
-    low = F.element_at(F.array(*[F.lit(p) for p in points[:-1]]), place + 1)
-    high = F.element_at(F.array(*[F.lit(p) for p in points[1:]]), place + 1)
-    parts = max(1, total // RANGES // RUN_DOCUMENTS)
-    share = (F.col("doc_id") - low).cast("double") / F.greatest(high - low, F.lit(1))
-    fine = F.greatest(F.least(F.floor(share * parts), F.lit(parts - 1)), F.lit(0))
-    return F.coalesce(place * parts + fine, F.lit(0)).cast("long")
-
-
-def with_next(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``print`` and, of the next document, ``next_text`` and ``next_print``.
-
-    The next document is that with the next larger id; after the last comes the
-    first. Each text moves once: documents go to the run of their id, and the
-    first document of a run also goes to the run before it.
-    """
-    run = _runs(documents)
-    base = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), run.alias("run"))
-    order = Window.orderBy("run")  # one short row per run
-    firsts = (base.groupBy("run").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-              .withColumn("before", F.lag("run").over(order))
-              .withColumn("last", F.max("run").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-              .select("doc_id", F.coalesce("before", "last").alias("before")))
-    places = F.array_compact(F.array(F.struct(F.lit(False).alias("copy"), F.col("run").alias("run")),
-                                     F.when(F.col("before").isNotNull(), F.struct(F.lit(True).alias("copy"), F.col("before").alias("run")))))
-    dealt = (base.join(sized_broadcast(firsts), "doc_id", "left").select("doc_id", "text", F.explode(places).alias("_p"))
-             .select("doc_id", "text", "_p.*").repartition("run").withColumn("print", fingerprint(F.col("text"))))
-    follow = Window.partitionBy("run").orderBy("copy", F.asc_nulls_first("doc_id"), F.xxhash64("text"))
-    return (dealt.withColumn("next_text", F.coalesce(F.lead("text").over(follow), F.lit("")))
-            .withColumn("next_print", F.coalesce(F.lead("print").over(follow), F.array().cast("array<bigint>")))
-            .where(~F.col("copy")).drop("copy", "run"))
-
-
-def edit_likeness(documents: DataFrame) -> DataFrame:
-    """Fingerprints of each document and of an edit of it, and how alike they and its neighbour are.
-
-    The edit replaces the second half of a text by the start of the next
-    document. A null text counts as empty. Repeated rows are each other's
-    neighbours; rows without an id come before all others.
+def with_likeness(texts: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Add the fingerprints of several text columns, and how alike each is to the first.
+
+    ``text`` gets the column ``<text>_fingerprint``, and each of ``others`` its
+    own and ``near_<other>`` (0 to 1). Existing columns of these names are
+    replaced; all rows pass through. Equal texts have equal fingerprints. Null,
+    empty and blank texts count as equal, and as unlike any text with words.
     """
-    half = F.floor(F.col("n_chars") / 2)
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
-    edited = F.concat(kept, F.substring("next_text", F.lit(1), half.cast("int")))
-    return (with_next(documents).withColumn("n_chars", F.length("text").cast("long"))
-            .withColumn("edited", edited).withColumn("edited_print", fingerprint(F.col("edited")))
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-                    resemblance(F.col("print"), F.col("edited_print")).alias("near_edited"),
-                    resemblance(F.col("print"), F.col("next_print")).alias("near_next")))
+    names = [text, *others]
+    given = drop_clashes(texts, *[f"{n}_fingerprint" for n in names], *[f"near_{n}" for n in others])
+    printed = given.withColumns({f"_print_{i}": fingerprint(F.col(f"`{n}`")) for i, n in enumerate(names)})
+    return printed.select(
+        *[F.col(f"`{c}`") for c in given.columns], *[as_text(F.col(f"_print_{i}")).alias(f"{n}_fingerprint") for i, n in enumerate(names)],
+        *[resemblance(F.col("_print_0"), F.col(f"_print_{i}")).alias(f"near_{n}") for i, n in enumerate(names) if i])

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm import (
-    fingerprints,
     language,
     lexical_search,
     line_dedup,
@@ -115,11 +114,6 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
             .select(*documents.columns, levels["domain"].alias("domain"), mixing.estimated_tokens(F.col("text")).alias("tokens"), "epoch"))
 
 
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprint of each document and of an edited text, and how alike they are."""
-    return fingerprints.edit_likeness(read_table(spark, base, "documents"))
-
-
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     """Each page's URL judged by host and path rules."""
     return url_filter.judged(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES).select(

@@ -149,14 +149,24 @@ def test_neighbours_match_brute_force_and_skip_odd_vectors(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == np.lexsort((np.arange(300), -score))[:5].tolist()
 
 
-def test_fingerprints_estimate_likeness(docs):
-    got = {r.doc_id: r for r in fingerprints.edit_likeness(docs).collect()}
-    assert len(got) == docs.count()
-    assert got[0].near_next == 1.0 and got[0].fingerprint == got[3].fingerprint
-    assert got[3].near_next == pytest.approx(111 / 121, abs=0.06)
-    rows = {r.doc_id: r.text or "" for r in docs.collect()}
-    text, first = rows[30], rows[0]
-    assert got[30].edited_sha256 == hashlib.sha256((text[:len(text) - len(text) // 2] + first[:len(text) // 2]).encode()).hexdigest()
+def test_fingerprints_estimate_likeness(spark):
+    """Against exact shares of common five-word shingles, for texts that agree in 0 to 100% of their words."""
+    words = [f"w{i}" for i in range(4000)]
+    pairs = [(i, " ".join(words[:2000]), " ".join(words[at:at + 2000])) for i, at in enumerate((0, 100, 500, 1000, 2000))]
+    pairs += [(5, None, " \n"), (6, "", "two words"), (7, "Two  Words", "two words"), (7, "Two  Words", "two words")]
+    got = fingerprints.with_likeness(spark.createDataFrame(pairs, "id long, text string, near_other string").withColumnRenamed("near_other", "other")
+                                     .withColumn("near_other", F.lit("clash")), "text", ["other"]).collect()
+    assert len(got) == len(pairs)
+
+    def exact(a, b):
+        sets = []
+        for w in ((t or "").lower().split() for t in (a, b)):
+            sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+        return len(sets[0] & sets[1]) / len(sets[0] | sets[1]) if sets[0] | sets[1] else 1.0
+
+    for row in got:
+        assert row.near_other == pytest.approx(exact(row.text, row.other), abs=0.13)  # three standard errors of 128 hashes
+        assert (row.text_fingerprint == row.other_fingerprint) == (exact(row.text, row.other) == 1.0)
 
 
 def test_shortages_go_to_siblings_first():
