@@ -46,9 +46,11 @@ def merged(a: Column, b: Column, k: int = HASHES) -> Column:
 
 def resemblance(a: Column, b: Column, k: int = HASHES) -> Column:
     """Estimated share of common shingles in all shingles of both texts; two texts without words are alike."""
-    both = merged(a, b, k)
-    common = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    def share(both: Column) -> Column:
+        common = F.size(F.array_intersect(F.array_intersect(both, a), b))
+        return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+
+    return _let(merged(a, b, k), share)
 
 
 def distinct_shingles(a: Column, k: int = HASHES) -> Column:
