@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.operators.ranking import position_before
-from revlake.session import sized_broadcast, stored
+from revlake.session import sized_broadcast, stored, task_count
 
 # Similar products kept for each product; customers whose purchases lead to too few get popular ones too.
 SIMILAR = 50
 # Similarities are whole numbers of this fraction, so that sums don't depend on their order.
 UNIT = 1_000_000
+# Purchases that one task scores; each leads to SIMILAR products.
+TASK_PURCHASES = 40_000
+# Three long values per row.
+LEADS_BROADCAST_ROWS = 1_000_000
 
 
 def purchases(order_header: DataFrame, order_line: DataFrame, product: DataFrame) -> DataFrame:
@@ -38,6 +42,22 @@ def similar_products(bought: DataFrame, sold: DataFrame, seed: int) -> DataFrame
     return both_ways.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= SIMILAR).drop("_n")
 
 
+def liked_products(bought: DataFrame, sold: DataFrame, similar: DataFrame, k: int, seed: int) -> DataFrame:
+    """The ``k`` products most like what each customer bought, without those: ``customer_id``, ``product_id``, ``points``, ``position``.
+
+    All purchases of a customer lie in one task before each is multiplied by its
+    similar products, so that only the purchases are shuffled.
+    """
+    # A product also leads to itself, without a likeness: that marks what the customer owns.
+    itself = sold.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("long").alias("likeness"))
+    leads = sized_broadcast(similar.unionByName(itself), LEADS_BROADCAST_ROWS)
+    scored = (bought.repartition(task_count(bought, TASK_PURCHASES), "customer_id").join(leads, "product_id")
+              .groupBy("customer_id", F.col("other").alias("product_id"))
+              .agg(F.sum("likeness").alias("points"), F.bool_or(F.col("likeness").isNull()).alias("owned")).where("not owned").drop("owned"))
+    rank = Window.partitionBy("customer_id").orderBy(F.desc("points"), F.xxhash64("product_id", F.lit(seed)), "product_id")
+    return scored.withColumn("position", F.row_number().over(rank)).where(F.col("position") <= k)
+
+
 def product_recommendations(order_header: DataFrame, order_line: DataFrame, product: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """The ``k`` products that each customer is most likely to buy next: ``customer_id``, ``position``, ``product_id``, ``score``.
 
@@ -50,10 +70,7 @@ def product_recommendations(order_header: DataFrame, order_line: DataFrame, prod
     bought = stored(purchases(order_header, order_line, product), "purchases")
     sold = stored(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "products-sold")
     similar = stored(similar_products(bought, sold, seed), "similar-products")
-    rank = Window.partitionBy("customer_id").orderBy(F.desc("points"), F.xxhash64("product_id", F.lit(seed)), "product_id")
-    scored = (bought.join(sized_broadcast(similar), "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
-              .agg(F.sum("likeness").alias("points")).join(bought, ["customer_id", "product_id"], "left_anti"))
-    liked = stored(scored.withColumn("position", F.row_number().over(rank)).where(F.col("position") <= k), "liked-products")
+    liked = stored(liked_products(bought, sold, similar, k, seed), "liked-products")
 
     # Of the k + n most popular products, a customer who bought or was given n of them lacks at least k.
     order = [F.desc("buyers"), F.xxhash64("product_id", F.lit(seed)), "product_id"]

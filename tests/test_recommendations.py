@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from revlake import runs
-from revlake.operators.recommend import product_recommendations, purchases
+from revlake.operators.recommend import liked_products, product_recommendations, purchases
 from revlake.sources.tables import Tables
 
 HEADER, LINE = "order_id bigint, customer_id bigint", "order_id bigint, product_id bigint"
@@ -59,3 +59,13 @@ def test_stored_orders(spark, data_root, dataset):
     t = Tables(spark, f"{data_root}/{dataset}")
     bought = [tuple(r) for r in purchases(t.order_header, t.order_line, t.product).collect()]
     check_laws([tuple(r) for r in runs.product_recommendations(spark, t.base).collect()], bought)
+
+
+def test_only_purchases_are_shuffled(spark):
+    """Scoring multiplies each purchase by its similar products; these rows must stay in the task that makes them."""
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "customer_id bigint, product_id bigint")
+    sold = spark.createDataFrame([(1, 1), (2, 2), (3, 1)], "product_id bigint, buyers bigint")
+    similar = spark.createDataFrame([(1, 2, 5), (2, 1, 5), (2, 3, 4), (1, 3, 3)], "product_id bigint, other bigint, likeness bigint")
+    liked = liked_products(bought, sold, similar, 10, 7)
+    assert {(r.customer_id, r.product_id, r.points, r.position) for r in liked.collect()} == {(1, 3, 7, 1), (2, 1, 5, 1), (2, 3, 4, 2)}
+    assert liked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
