@@ -17,7 +17,7 @@ from revlake.functions.columns import mean_double, month_of, year_of
 from revlake.operators.model import SALES_FACT_SQL as _FACT_SQL
 from revlake.operators.model import product_hierarchy
 from revlake.operators.sets import in_calendar_year
-from revlake.session import sized_broadcast
+from revlake.session import dealt_by_key, sized_broadcast
 
 
 def _categorised(fact: DataFrame, keep_uncategorised: bool = False) -> DataFrame:
@@ -85,6 +85,7 @@ def category_year_all(order_line: DataFrame, order_header: DataFrame, hierarchy:
     lines = order_line.select("order_id", "product_id", "line_total")
     heads = order_header.select("order_id", "order_date")
     dim = sized_broadcast(hierarchy.select("product_id", "category_name"))
+    lines, heads = dealt_by_key("order_id", lines, heads)
     return (lines.join(heads, "order_id").join(dim, "product_id")
             .groupBy("category_name", year_of("order_date").alias("year"))
             .agg(F.sum("line_total").alias("total_revenue")))
@@ -331,6 +332,7 @@ def product_margin(order_line: DataFrame, order_header: DataFrame, product: Data
         product.select("product_id", "standard_cost"), "product_id")
     lines = order_line.select("order_id", "product_id", "quantity", "line_total")
     heads = order_header.select("order_id")
+    lines, heads = dealt_by_key("order_id", lines, heads)
     costed = (lines.join(heads, "order_id", "left_semi")
               .join(sized_broadcast(dim.select("product_id", "product_name", "category_name", "standard_cost"),
                                     bound_by=product), "product_id")
@@ -388,6 +390,7 @@ def category_channel_year(order_line: DataFrame, order_header: DataFrame, produc
     channel = F.when(F.col("online_order"), F.lit("online")).otherwise(F.lit("reseller"))
     lines = order_line.select("order_id", "product_id", "line_total")
     heads = order_header.select("order_id", "order_date", "online_order")
+    lines, heads = dealt_by_key("order_id", lines, heads)
     joined = (lines.join(heads, "order_id")
               .join(sized_broadcast(dim, bound_by=product), "product_id")
               .where(F.col("category_name").isNotNull()))

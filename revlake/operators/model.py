@@ -4,7 +4,7 @@ The three small catalogue tables are flattened first (product ->
 subcategory -> category), so the large line table meets one dimension in
 one join instead of three. That dimension is broadcast only after a bounded
 row count proves it small; lines and headers meet in a shuffled sort-merge
-join on ``order_id`` (adaptive execution splits a hot order if one occurs).
+join on ``order_id``, in tasks of a bounded number of lines.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from revlake.session import DEFAULT_BROADCAST_ROWS, dealt_by_key, sized_broadcast
 
 HIERARCHY_COLUMNS = [
     "product_id", "product_name", "subcategory_id", "subcategory_name", "category_id", "category_name",
@@ -57,6 +57,7 @@ def order_lines_join(order_line: DataFrame, order_header: DataFrame) -> DataFram
     """Inner join of lines to headers on ``order_id``; repeats on either side multiply."""
     lines = order_line.select("line_id", "order_id", "product_id", "quantity", "unit_price", "line_total")
     heads = order_header.select("order_id", "customer_id", "order_date", "total_due")
+    lines, heads = dealt_by_key("order_id", lines, heads)
     return lines.join(heads, "order_id").select(
         "line_id", "order_id", "product_id", "quantity", "unit_price", "line_total",
         "customer_id", "order_date", "total_due")
@@ -80,6 +81,7 @@ def sales_fact(order_line: DataFrame, order_header: DataFrame, product: DataFram
         dim = dim.select(*dim_cols)
     lines = order_line.select("order_id", "product_id", "quantity", "unit_price", "line_total")
     heads = order_header.select("order_id", "customer_id", "order_date")
+    lines, heads = dealt_by_key("order_id", lines, heads)
     fact = (lines.join(heads, "order_id")
             .join(sized_broadcast(dim, broadcast_rows, bound_by=product), "product_id", "left"))
     cols = [F.col(c) for c in FACT_COLUMNS]

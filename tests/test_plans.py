@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlake import runs
+from revlake import runs, session
 from revlake.operators import quality
 from revlake.plans import etl
 from revlake.schema import SOURCE_TABLES
@@ -69,3 +69,12 @@ def test_published_marts_read_stored_sums_instead_of_joining_again(spark, base):
 def test_row_counts_shuffle_no_whole_rows(spark, base):
     found = quality.validate_tables({"order_header": Tables(spark, base).order_header}, checks=["row_count"])
     assert "hashpartitioning" not in plan_of(found)
+
+
+@pytest.mark.parametrize("query", ["category_year_orders", "category_year_all", "product_margin", "category_channel_year", "order_lines_join"])
+def test_more_lines_make_more_join_tasks(spark, base, monkeypatch, query):
+    before = sorted(map(str, getattr(runs, query)(spark, base).collect()))
+    monkeypatch.setattr(session, "JOIN_TASK_ROWS", 500)
+    many = getattr(runs, query)(spark, base)
+    assert "REPARTITION_BY_NUM" in plan_of(many)
+    assert sorted(map(str, many.collect())) == before
