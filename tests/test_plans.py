@@ -71,7 +71,8 @@ def test_row_counts_shuffle_no_whole_rows(spark, base):
     assert "hashpartitioning" not in plan_of(found)
 
 
-@pytest.mark.parametrize("query", ["category_year_orders", "category_year_all", "product_margin", "category_channel_year", "order_lines_join"])
+@pytest.mark.parametrize("query", ["category_year_orders", "category_year_all", "product_margin", "category_channel_year", "order_lines_join",
+                                   "sql_over_views"])
 def test_more_lines_make_more_join_tasks(spark, base, monkeypatch, query):
     before = sorted(map(str, getattr(runs, query)(spark, base).collect()))
     monkeypatch.setattr(session, "JOIN_TASK_ROWS", 500)
