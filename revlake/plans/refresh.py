@@ -25,7 +25,7 @@ from revlake.functions.columns import month_of, year_of
 from revlake.operators import marts, model
 from revlake.operators.sets import upsert_latest
 from revlake.plans.incremental import default_cutoff, incoming_changes
-from revlake.session import new_run_dir, sized_broadcast
+from revlake.session import sized_broadcast
 from revlake.sources import lake
 
 MONTH = ["year", "month"]
@@ -53,20 +53,19 @@ def read_months(spark: SparkSession, path: str, columns: str | None = None) -> D
 def replace_months(df: DataFrame, path: str, months: Months) -> None:
     """Replace the given months of the table under ``path`` by the rows of ``df``; leave all others as stored.
 
-    ``df`` has ``year`` and ``month`` and holds rows of these months only. It is
-    stored aside first, so that it may be computed from the table itself.
+    ``df`` has ``year`` and ``month`` and holds rows of these months only. It must
+    not be computed from the table itself.
     """
     spark = df.sparkSession
-    aside = new_run_dir(spark, "months")
-    df.hint("rebalance", *MONTH).write.parquet(aside)
-    rows = spark.read.schema(df.schema).parquet(aside)
-    (rows.hint("rebalance", *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    part = lambda value: "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    folders = [f"{path}/year={part(year)}/month={part(month)}" for year, month in months]
+    before = {folder: set(lake.list_dir(spark, folder)) for folder in folders}
+    (df.hint("rebalance", *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH).parquet(path))
-    # A month that lost all its rows isn't among those written.
-    filled = {(r["year"], r["month"]) for r in rows.select(*MONTH).distinct().collect()}
-    for year, month in set(months) - filled:
-        names = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in (year, month)]
-        rows.drop(*MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/year={names[0]}/month={names[1]}")
+    # A month that lost all its rows isn't among those written, so its old files are still there.
+    for folder, files in before.items():
+        if files & set(lake.list_dir(spark, folder)) - {"_SUCCESS"}:
+            spark.createDataFrame([], df.drop(*MONTH).schema).write.mode("overwrite").parquet(folder)
 
 
 class RevenueLake:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edge import edge_tables
 from revlake.operators import marts, model
 from revlake.plans import refresh
+from revlake.session import work_root
 from revlake.sources import compaction, lake
 
 CHANGE = "change_id bigint, order_id bigint, customer_id bigint, order_date date, total_due decimal(19,4), modified_at timestamp_ntz"
@@ -135,3 +136,15 @@ def test_compaction_continues_after_a_stop(spark, appended, monkeypatch):
     lake.remove_dir(spark, f"{path}/year=2020/month=1")
     assert {after for *_, after in files_of(compaction.compact_table(spark, path, ["year", "month"]))} == {1}
     assert same(spark.read.parquet(path), rows)
+
+
+def test_replaced_months_are_written_once(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = lambda rows: spark.createDataFrame(rows, "n int, year int, month int")
+    table([(1, 2024, 1), (2, 2024, 2), (3, None, None), (4, 2024, 3)]).write.partitionBy("year", "month").parquet(path)
+    before = sorted(os.listdir(work_root(spark).removeprefix("file:")))
+    refresh.replace_months(table([(5, 2024, 1), (6, 2024, 1)]), path, [(2024, 1), (2024, 2), (None, None)])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(4, 2024, 3), (5, 2024, 1), (6, 2024, 1)]
+    refresh.replace_months(table([]), path, [(2024, 1)])
+    assert [tuple(r) for r in spark.read.schema("n int, year int, month int").parquet(path).collect()] == [(4, 2024, 3)]
+    assert sorted(os.listdir(work_root(spark).removeprefix("file:"))) == before
