@@ -75,13 +75,22 @@ def _dictionary(texts: list[str], seen: Counter) -> bytes:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weighted logistic regression by Newton steps, slightly regularised."""
+    """Weighted logistic regression by Newton steps, slightly regularised.
+
+    A step that would fit worse is halved: where the classes hardly overlap,
+    full steps can run away to a curve that rejects every text.
+    """
+    def loss(beta: np.ndarray) -> float:
+        return weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ beta)) + 5e-4 * beta @ beta
+
     beta = np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        p = np.exp(-np.logaddexp(0, -(x @ beta)))
         slope = x.T @ (weight * (y - p)) - 1e-3 * beta
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(x.shape[1])
         step = np.linalg.solve(curve, slope)
+        while np.abs(step).max() >= 1e-8 and loss(beta + step) > loss(beta):
+            step /= 2
         beta += step
         if np.abs(step).max() < 1e-8:
             break

@@ -225,6 +225,16 @@ def test_foreign_languages_are_rejected_and_clean_texts_stay(spark, data_root):
     assert got.rejected[got.kind == "clean"].mean() < 0.01
 
 
+def test_quality_curve_of_hardly_overlapping_classes():
+    """Made-up features (hundredths) on which undamped Newton steps run away to a useless curve."""
+    bad = [(14, -129), (-3, -51), (-2, -337), (-29, -231), (-1, -309), (-32, -221), (-30, -236), (-1, -304)]
+    good = [(11, -61), (-10, 36), (11, -59), (9, -61)]
+    x = np.array([(1, d / 100, s / 100, (s / 100) ** 2) for d, s in bad + good])
+    y = np.repeat([0.0, 1.0], [len(bad), len(good)])
+    beta = quality._logistic(x, y, np.where(y == 1, 6.0, 1.0))
+    assert ((x @ beta > 0) == y).all()
+
+
 def test_quality_is_learned_from_the_end_of_long_texts():
     """Made-up texts that differ in quality only after their first 10,000 characters."""
     good, bad = words(31, 60), words(32, 60)
