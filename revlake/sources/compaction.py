@@ -38,8 +38,9 @@ def _write(rows: DataFrame, files: dict[str, int], path: str, partition_by: list
     tasks = F.broadcast(spark.createDataFrame(plan, "_key string, _first int, _files int"))
     task = (F.col("_first") + F.monotonically_increasing_id() % F.col("_files")).cast("int")
     dealt = rows.withColumn("_key", _key(partition_by)).join(tasks, "_key").withColumn("_task", task)
-    (dealt.repartitionById(first, F.col("_task")).drop("_key", "_first", "_files", "_task")
-     .write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path))
+    with lake.open_partitions(spark, 2):
+        (dealt.repartitionById(first, F.col("_task")).drop("_key", "_first", "_files", "_task")
+         .write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path))
 
 
 def _counts(table: DataFrame, partition_by: list[str]) -> dict[str, tuple[int, int, int]]:

@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from edge import edge_tables
@@ -126,6 +127,16 @@ def test_large_partitions_keep_several_files(spark, appended):
     assert same(spark.read.parquet(path), rows)
 
 
+def test_merging_does_not_sort_whole_partitions(spark, appended, monkeypatch):
+    """Each write keeps its files open instead, and the session's setting is as before afterwards."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(int(spark.conf.get(setting))), write(self, *a, **b))[1])
+    compaction.compact_table(spark, appended[0], ["year", "month"])
+    assert seen and min(seen) > 0
+    assert spark.conf.get(setting) == before
+
+
 def test_compaction_continues_after_a_stop(spark, appended, monkeypatch):
     path, rows = appended
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
