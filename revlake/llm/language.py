@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.common import drop_clashes
-from revlake.session import sized_broadcast, stored
+from revlake.session import sized_broadcast, small_python_batches, stored
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -157,5 +157,5 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
             yield pd.DataFrame({"lang_pred": names, "score": scores, "rejected": rejected})
 
     added = ("lang_pred", "score", "rejected")
-    return (drop_clashes(documents, *added).withColumn("_found", identify(F.col(text)))
+    return (small_python_batches(drop_clashes(documents, *added)).withColumn("_found", identify(F.col(text)))
             .select("*", *[F.col(f"_found.{c}").alias(c) for c in added]).drop("_found"))

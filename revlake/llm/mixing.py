@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +89,10 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[t
         raise ValueError(f"the source tree has more than {MOST_LEAVES} leaves")
     shares = leaf_budgets(leaves, weights, sum(leaves.values()) if budget is None else budget, epochs)
     plan = [(named[leaf], *(divmod(int(shares[leaf] + 0.5), tokens) if tokens else (epochs, 0))) for leaf, tokens in leaves.items()]
-    spark = documents.sparkSession
-    budgets = F.broadcast(spark.createDataFrame(plan, "leaf string, whole long, rest long"))
+    columns = pa.schema([("leaf", pa.string()), ("whole", pa.int64()), ("rest", pa.int64())])
+    # From an Arrow table, unlike from a list, Spark reads the rows without starting Python workers.
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in plan], columns)
+    budgets = F.broadcast(documents.sparkSession.createDataFrame(table))
 
     # Where the running sum over the drawn order passes the rest: first the bin, then the document in it.
     bin_ = F.shiftrightunsigned("draw", 52).cast("int")

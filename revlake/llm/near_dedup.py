@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.operators.components import connected_components
-from revlake.session import sized_broadcast, stored
+from revlake.session import sized_broadcast, small_python_batches, stored
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
@@ -78,7 +78,7 @@ def _profiles(documents: DataFrame) -> DataFrame:
                 "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "minima": [signature(s) if len(s) else None for s in sets]})
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return small_python_batches(documents).select("doc_id", "text").mapInPandas(
         profile, "doc_id long, n_shingles long, set_key binary, minima array<int>")
 
 
@@ -89,7 +89,8 @@ def _shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
             yield pd.DataFrame({"rep": batch["doc_id"], "hashes": [shingles(t).view(np.int64) for t in batch["text"]]})
 
     wanted = sized_broadcast(ids.select(F.col("rep").alias("doc_id")), ID_BROADCAST_ROWS)
-    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(sets, "rep long, hashes array<long>")
+    found = small_python_batches(documents).select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return found.mapInPandas(sets, "rep long, hashes array<long>")
 
 
 def _postings(sets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.tokens import worker_encoder
-from revlake.session import sized_broadcast, stored
+from revlake.session import sized_broadcast, small_python_batches, stored
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 16_384
@@ -75,7 +75,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
                 yield table(rows)
         encoder.forget()
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    return small_python_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.common import drop_clashes
+from revlake.session import small_python_batches
 
 BLOCK_BYTES = 2048
 DICTIONARY_BYTES = 112_640
@@ -157,4 +158,4 @@ def with_quality(documents: DataFrame, model: QualityModel, text: str = "text",
             yield pd.Series(values)
 
     clean = drop_clashes(documents, out) if out.lower() != text.lower() else documents
-    return clean.withColumn(out, score(F.col(text)))
+    return small_python_batches(clean).withColumn(out, score(F.col(text)))

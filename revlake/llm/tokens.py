@@ -15,6 +15,8 @@ from itertools import islice
 from types import ModuleType
 from typing import TYPE_CHECKING
 
+import pyarrow as pa
+
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
@@ -94,7 +96,7 @@ class TextEncoder:
         self.words = _Words(self.tokenizer, self.whole, " ", self.heads)
 
     def forget(self) -> None:
-        """Free most cached words: an idle worker keeps its memory, while other stages need it.
+        """Free most cached words and Arrow's unused memory: an idle worker keeps both, while other stages need them.
 
         The words met first stay, since most frequent words are among them.
         """
@@ -103,6 +105,7 @@ class TextEncoder:
             words.clear()
             words.older = {}
             words.update(first)
+        pa.default_memory_pool().release_unused()
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
