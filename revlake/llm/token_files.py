@@ -113,15 +113,19 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, folder: str) ->
         name = attempt_name("tokens", part, ".ids")
         end = np.array([END_ID], np.uint32).tobytes()
         doc_ids, sizes, tokens = [], [], []
-        with store.open_output_stream(f"{path}/{name}") as out:
+
+        def texts() -> Iterator[str | None]:
             for batch in batches:
                 doc_ids.append(pa.array(batch["doc_id"], pa.int64(), from_pandas=True))
-                for text in batch["text"]:
-                    ids = encoder.ids(text) + end
-                    frame = coder.compress(serialized(ids, width))
-                    out.write(frame)
-                    sizes.append(len(frame))
-                    tokens.append(len(ids) // 4)
+                yield from batch["text"]
+
+        with store.open_output_stream(f"{path}/{name}") as out:
+            for ids in encoder.all_ids(texts()):
+                ids += end
+                frame = coder.compress(serialized(ids, width))
+                out.write(frame)
+                sizes.append(len(frame))
+                tokens.append(len(ids) // 4)
             encoder.forget()
             ends = np.cumsum(sizes, dtype=np.int64)
             index = pa.table({"doc_id": pa.chunked_array(doc_ids, pa.int64()), "offset": ends - np.array(sizes, np.int64),

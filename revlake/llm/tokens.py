@@ -4,18 +4,21 @@ A tokenizers file is applied word by word: a single space between two words
 always separates tokens, so the ids of a text are those of its words in order.
 Frequent words are looked up instead of encoded again. A new word of plain Latin
 letters goes straight to the tokenizer's model, which takes a third of the time.
+For many texts at once, a compact table keeps the ids of more words than the cache.
 """
 
 from __future__ import annotations
 
 import sys
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from types import ModuleType
 from typing import TYPE_CHECKING
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -25,6 +28,13 @@ CACHED_WORDS = 400_000
 CACHED_STARTS = 50_000
 # Words that stay between tasks.
 KEPT_WORDS = 150_000
+# Bytes of the table of words that serves many texts at once, about 40 for each word.
+TABLE_BYTES = 64 << 20
+# Memory of the texts encoded together. Arrow hashes the whole table for each group, which smaller ones are not worth.
+GROUP_BYTES = 32 << 20
+LEAST_GROUP_BYTES = 8 << 20
+# Stands for a word whose text has to be encoded in one piece; no tokenizer has this id.
+_WHOLE_TEXT = np.uint32(0xFFFFFFFF)
 # Letters that every step of a tokenizer changes one by one. The next one, a capital I with a dot, becomes two characters.
 LETTERS = [chr(c) for c in range(0x130) if chr(c).isalpha()]
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -84,6 +94,48 @@ class _Words(dict):
         return self.encode(self.before + word)
 
 
+def _ids_or_mark(words: _Words, word: str) -> bytes:
+    try:
+        return words[word]
+    except _Unsplittable:
+        return _WHOLE_TEXT.tobytes()
+
+
+class _WordTable:
+    """Ids of words in Arrow and NumPy columns, a quarter of the size of a dictionary and quick to search for many words."""
+
+    def __init__(self, words: _Words):
+        self.encoded = words
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def rows(self, words: pa.Array) -> np.ndarray:
+        """The row of each of these distinct words; missing ones are encoded and added."""
+        found = pc.index_in(words, value_set=self.words)
+        new, rows = words.filter(found.is_null()), found.fill_null(-1).to_numpy().astype(np.int64)
+        rows[rows < 0] = len(self.words) + np.arange(len(new))
+        ids = [_ids_or_mark(self.encoded, word) for word in new.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return rows
+
+    def joined(self, rows: np.ndarray) -> np.ndarray:
+        """The ids of the words in these rows, one after the other."""
+        starts = self.ends[rows]
+        sizes = self.ends[rows + 1] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+    def trim(self) -> None:
+        """Start anew when the table has grown too large."""
+        if self.words.nbytes + self.ids.nbytes + self.ends.nbytes > TABLE_BYTES:
+            self.clear()
+
+
 class TextEncoder:
     """Encode texts with a tokenizers file, given as its JSON text. Special tokens in a text are ordinary text."""
 
@@ -94,6 +146,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.heads = _Words(self.tokenizer, self.whole, "")
         self.words = _Words(self.tokenizer, self.whole, " ", self.heads)
+        self.table = _WordTable(self.words)
 
     def forget(self) -> None:
         """Free most cached words and Arrow's unused memory: an idle worker keeps both, while other stages need them.
@@ -120,6 +173,28 @@ class TextEncoder:
         except _Unsplittable:
             return self.whole(text)
 
+    def all_ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """What :meth:`ids` gives for each text. Groups of texts are encoded together, each distinct word once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += sys.getsizeof(text)
+            if size >= GROUP_BYTES:
+                yield from self._group_ids(group)
+                group, size = [], 0
+        yield from self._group_ids(group) if size >= LEAST_GROUP_BYTES else map(self.ids, group)
+
+    def _group_ids(self, texts: list[str | None]) -> Iterator[bytes]:
+        split = pc.split_pattern(pa.array(texts, pa.large_string()).fill_null(""), " ")
+        words = split.flatten().dictionary_encode()
+        rows, places, ends = self.table.rows(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy()
+        for text, start, end in zip(texts, ends[:-1], ends[1:]):
+            text = text or ""
+            first, others = _ids_or_mark(self.heads, text.partition(" ")[0]), self.table.joined(rows[places[start + 1:end]])
+            split_well = first != _WHOLE_TEXT.tobytes() and _WHOLE_TEXT not in others
+            yield first + others.tobytes() if split_well else self.whole(text)
+        self.table.trim()
+
 
 def worker_encoder(tokenizer_json: str) -> TextEncoder:
     """This process's encoder, kept between the tasks that a worker runs."""

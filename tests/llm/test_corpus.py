@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlake.llm import fingerprints, language, mixing, near_dedup, neighbours, packing, quality, runs, token_files, url_filter, warc
+from revlake.llm import fingerprints, language, mixing, near_dedup, neighbours, packing, quality, runs, token_files, tokens, url_filter, warc
 from revlake.llm.common import is_held_out
 from revlake.llm.tokens import TextEncoder, read_tokenizer
 from revlake.operators.components import connected_components
@@ -105,6 +105,31 @@ def test_token_files_give_back_all_ids(docs, tokenizer, scratch_dir):
         start += len(ids) // 4
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_keep_their_ids(name, monkeypatch):
+    """Groups of a few texts, spaces of all kinds at every place, and a table that is soon full."""
+    pick = random.Random(5)
+    parts = ["word", "Word's", "end.", "x\ny", "\n", "\t", "", " ", "é", "\u0130x", "日本", "12", "<|endoftext|>", "a\t", "\u00a0b", "'s"]
+    texts = [None, "", " ", " a", "a ", "a\t b", "a \tb"] + [" ".join(pick.choices(parts, k=pick.randint(1, 6))) for _ in range(600)]
+    encoder = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(tokens, "LEAST_GROUP_BYTES", 0)
+    for most in (1 << 20, 1000):
+        monkeypatch.setattr(tokens, "TABLE_BYTES", most)
+        assert list(encoder.all_ids(texts)) == [encoder.whole(t or "") for t in texts]
+    assert list(encoder.all_ids([])) == []
+
+
+def test_words_of_earlier_groups_are_not_encoded_again(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "LEAST_GROUP_BYTES", 0)
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 0)
+    encoder, text = TextEncoder(tokenizer), " ".join(["start", *words(4, 500)])
+    first = list(encoder.all_ids([text]))
+    encoder.forget()
+    assert list(encoder.all_ids([text])) == first
+    assert not encoder.words
+
+
 def test_archives_give_back_all_payloads(spark, scratch_dir):
     long = "<p>" + "é long page " * 20_000
     pages = [(5, "http://a.org/x y", long), (2, "http://b.org", long), (3, None, None), (4, "u", "short"), (6, "u", "short")]
